@@ -1,0 +1,90 @@
+"""Versioned Parquet snapshots for tables that are merged into over time.
+
+A table lives in a base folder as complete snapshots ``v=000001``,
+``v=000002`` ...; a snapshot becomes visible only once Spark's commit marker
+``_SUCCESS`` is in it, so a reader never sees a half-written state.  A merge
+reads the newest visible snapshot, combines it with new rows and writes the
+next snapshot.  Writing a given version again replaces it with the same
+content, which makes replays of the same input idempotent.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+_PREFIX = "v="
+
+
+def _fs(spark: SparkSession, path: str):
+    jvm = spark._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    return p.getFileSystem(spark._jsc.hadoopConfiguration()), p
+
+
+def versions(spark: SparkSession, base: str) -> list[int]:
+    """Committed snapshot versions under ``base``, ascending."""
+    fs, p = _fs(spark, base)
+    if not fs.exists(p):
+        return []
+    out = []
+    for status in fs.listStatus(p):
+        name = status.getPath().getName()
+        if status.isDirectory() and name.startswith(_PREFIX):
+            marker = spark._jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")
+            if fs.exists(marker):
+                out.append(int(name[len(_PREFIX):]))
+    return sorted(out)
+
+
+def version_path(base: str, version: int) -> str:
+    return f"{base.rstrip('/')}/{_PREFIX}{version:06d}"
+
+
+def read_latest(spark: SparkSession, base: str, below: int | None = None) -> DataFrame | None:
+    """The newest committed snapshot (optionally older than ``below``), or None."""
+    vs = [v for v in versions(spark, base) if below is None or v < below]
+    if not vs:
+        return None
+    return spark.read.parquet(version_path(base, vs[-1]))
+
+
+def write_version(df: DataFrame, base: str, version: int) -> str:
+    path = version_path(base, version)
+    df.write.mode("overwrite").parquet(path)
+    return path
+
+
+def next_version(spark: SparkSession, base: str) -> int:
+    vs = versions(spark, base)
+    return (vs[-1] + 1) if vs else 1
+
+
+def latest_per_key(rows: DataFrame, keys: list[str], order: list[str]) -> DataFrame:
+    """One row per key: the one with the largest ``order`` tuple (partial aggregate)."""
+    payload = [c for c in rows.columns if c not in keys]
+    best = F.max_by(F.struct(*payload), F.struct(*order))
+    return rows.groupBy(*keys).agg(best.alias("_w")).select(*keys, "_w.*")
+
+
+def merge_latest(incoming: DataFrame, base: str, keys: list[str], order: list[str],
+                 spark: SparkSession | None = None, version: int | None = None,
+                 deleted_col: str | None = "is_deleted") -> DataFrame:
+    """Merge ``incoming`` into the table at ``base``: per key the largest ``order`` wins.
+
+    Tombstones (``deleted_col`` true) stay in the stored snapshot so that an
+    older version arriving later still loses to them; the returned frame is
+    the live view without them.  ``version`` pins the snapshot number (for
+    replays of one micro-batch); by default the next one is used.
+    """
+    spark = spark or incoming.sparkSession
+    if version is None:
+        version = next_version(spark, base)
+    previous = read_latest(spark, base, below=version)
+    rows = incoming if previous is None else incoming.unionByName(previous.select(*incoming.columns))
+    merged = latest_per_key(rows, keys, order).select(*incoming.columns)
+    write_version(merged, base, version)
+    stored = spark.read.parquet(version_path(base, version))
+    if deleted_col and deleted_col in stored.columns:
+        return stored.where(~F.col(deleted_col)).drop(deleted_col)
+    return stored
