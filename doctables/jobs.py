@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from .catalog import Tables
 from .operators import detection
 from .operators import grid as _grid
+from .operators import tokens as _tokens_ops
 from .sources import layout, markup, ocr, scans, slots, voc
 
 
@@ -197,3 +198,58 @@ def markup_html(spark: SparkSession, root: str) -> DataFrame:
     current = _current_markup(t)
     parsed = markup.parsed_markup(current).where(F.col("p.ok")).select("table_id", "origin")
     return _grid.to_html(markup.markup_cells(current), parsed)
+
+
+# -- tokens ------------------------------------------------------------------
+
+def crop_tokens(spark: SparkSession, root: str) -> DataFrame:
+    """Page tokens mapped into each structure crop."""
+    t = Tables(spark, root)
+    return _tokens_ops.crop_tokens(_tokens_ops.crops_of(t.structure_slots), _tokens(t))
+
+
+def pages_without_tokens(spark: SparkSession, root: str) -> DataFrame:
+    """Registered pages that recognition skips for lack of tokens."""
+    t = Tables(spark, root)
+    return _tokens_ops.pages_without_tokens(_registered(t), t.ocr_words, _tokens(t))
+
+
+def _truth_tables(t: Tables) -> DataFrame:
+    objs = _voc_objects(t).where(F.col("class_idx").isin(0, 1))
+    return objs.join(_registered(t).select("stem", "image_id"), "stem")
+
+
+def words_in_truth_tables(spark: SparkSession, root: str) -> DataFrame:
+    """Page tokens lying mostly inside annotated table boxes."""
+    t = Tables(spark, root)
+    return _tokens_ops.words_in_tables(_truth_tables(t), _tokens(t))
+
+
+def page_text(spark: SparkSession, root: str) -> DataFrame:
+    """Plain text of each page assembled from its tokens."""
+    return _tokens_ops.page_text(_tokens(Tables(spark, root)))
+
+
+def document_word_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Pages, tokens and characters per source document."""
+    t = Tables(spark, root)
+    return _tokens_ops.document_word_counts(_tokens(t), _registered(t))
+
+
+def markup_adjacency_scores(spark: SparkSession, root: str) -> DataFrame:
+    """Adjacency precision/recall/F of model vs annotator markup per table."""
+    from .operators import evaluation
+    return evaluation.markup_adjacency_scores(_markup_cells(Tables(spark, root)))
+
+
+def metrics_summary(spark: SparkSession, root: str) -> DataFrame:
+    """Mean adjacency scores over simple, complex and all tables."""
+    from .operators import evaluation
+    cells = _markup_cells(Tables(spark, root))
+    return evaluation.metrics_summary(evaluation.markup_adjacency_scores(cells), cells)
+
+
+def markup_grid_similarity(spark: SparkSession, root: str) -> DataFrame:
+    """GriTS topology and content of model vs annotator markup per table."""
+    from .operators import evaluation
+    return evaluation.markup_grid_similarity(_markup_cells(Tables(spark, root)))
