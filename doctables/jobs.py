@@ -253,3 +253,75 @@ def markup_grid_similarity(spark: SparkSession, root: str) -> DataFrame:
     """GriTS topology and content of model vs annotator markup per table."""
     from .operators import evaluation
     return evaluation.markup_grid_similarity(_markup_cells(Tables(spark, root)))
+
+
+# -- structure recognition ----------------------------------------------------
+
+def _crop_tokens(t: Tables) -> DataFrame:
+    return _tokens_ops.crop_tokens(_tokens_ops.crops_of(t.structure_slots), _tokens(t))
+
+
+def _structure_objects(t: Tables) -> DataFrame:
+    return slots.decode_structure_slots(t.structure_slots, t.model_classes)
+
+
+def _recognition(t: Tables, profile: str = "extract"):
+    from .operators import structure
+    return structure.recognize(_structure_objects(t), _crop_tokens(t), profile)
+
+
+def suppress_overlapping_rows(spark: SparkSession, root: str) -> DataFrame:
+    """Row detections of each crop after greedy overlap suppression."""
+    from .operators.suppress import suppress_overlaps
+    rows = (_structure_objects(Tables(spark, root)).where(F.col("label") == "table row")
+            .select("crop_id", "query_idx", "score", "x1", "y1", "x2", "y2"))
+    return suppress_overlaps(rows, ["crop_id"], 0.5, "later").select(
+        "crop_id", "query_idx", "rank", "score", "x1", "y1", "x2", "y2")
+
+
+def structure_grid_cells(spark: SparkSession, root: str) -> DataFrame:
+    """Cells of every recognised table with their text."""
+    return _recognition(Tables(spark, root)).cells
+
+
+def table_confidence(spark: SparkSession, root: str) -> DataFrame:
+    """Confidence of every recognised table from token placement."""
+    return _recognition(Tables(spark, root)).tables.select("crop_id", "table_q", "n_rows", "n_cols", "confidence")
+
+
+# -- whole stages ----------------------------------------------------------------
+
+def _recognized(t: Tables):
+    from .plans import pipelines
+    return pipelines.recognize_tables(t.structure_slots, t.model_classes, _tokens(t))
+
+
+def recognize_tables(spark: SparkSession, root: str) -> DataFrame:
+    """Every recognised table with shape, confidence, HTML and CSV."""
+    return _recognized(Tables(spark, root))[1]
+
+
+def extract_tables(spark: SparkSession, root: str) -> DataFrame:
+    """Pages with their words to recognised tables linked to their detections."""
+    from .plans import pipelines
+    return pipelines.extract_tables(Tables(spark, root))
+
+
+def detect_tables(spark: SparkSession, root: str) -> DataFrame:
+    """Both detectors per page, fused, with crop windows."""
+    from .plans import pipelines
+    return pipelines.detection_table(pipelines.detect(Tables(spark, root)))
+
+
+def recognition_stats(spark: SparkSession, root: str) -> DataFrame:
+    """Recognition outcome report as (metric, value) rows."""
+    from .plans import pipelines
+    t = Tables(spark, root)
+    return pipelines.recognition_stats(_recognized(t)[1], _structure_objects(t))
+
+
+def recognition_summary(spark: SparkSession, root: str) -> DataFrame:
+    """Per crop: decoded objects by label and what recognition produced."""
+    from .plans import pipelines
+    t = Tables(spark, root)
+    return pipelines.recognition_summary(_structure_objects(t), _recognized(t)[1])

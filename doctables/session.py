@@ -48,3 +48,26 @@ def checkpoint_dir(spark: SparkSession, fallback: str | None = None) -> str:
         raise RuntimeError("spark.checkpoint.dir is not set")
     spark.sparkContext.setCheckpointDir(fallback)
     return spark.sparkContext.getCheckpointDir() or fallback
+
+
+def materialize(df, eager: bool = True):
+    """Cut the lineage of ``df`` so later plans start from its stored rows.
+
+    With a checkpoint folder configured (``spark.checkpoint.dir``), the rows
+    are written there by ``checkpoint()``: reliable storage that survives
+    lost executors.  Without one, the frame is persisted to memory and disk;
+    lost blocks are then recomputed from lineage.  Either way the optimizer
+    sees a leaf instead of re-optimising the whole upstream plan each time
+    the result is reused.
+    """
+    spark = df.sparkSession
+    configured = spark.sparkContext.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
+    if configured:
+        if not spark.sparkContext.getCheckpointDir():
+            spark.sparkContext.setCheckpointDir(configured)
+        return df.checkpoint(eager=eager)
+    from pyspark import StorageLevel
+    out = df.persist(StorageLevel.MEMORY_AND_DISK)
+    if eager:
+        out.count()
+    return out
