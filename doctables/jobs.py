@@ -325,3 +325,136 @@ def recognition_summary(spark: SparkSession, root: str) -> DataFrame:
     from .plans import pipelines
     t = Tables(spark, root)
     return pipelines.recognition_summary(_structure_objects(t), _recognized(t)[1])
+
+
+# -- training-set preparation ------------------------------------------------------
+
+def _manifest(t: Tables) -> DataFrame:
+    from .operators import datasets
+    parsed = voc.parsed_voc(t.voc_annotations)
+    ok = parsed.where(F.col("p.ok")).select("stem", "split")
+    return datasets.training_manifest(parsed.select("stem", "split"), ok, _registered(t))
+
+
+def _coco(t: Tables, split: str = "val"):
+    from .operators import datasets
+    return datasets.voc_to_coco(_manifest(t), _voc_objects(t), split)
+
+
+def _sized_objects(t: Tables) -> DataFrame:
+    from .operators import datasets
+    return datasets.with_page_size(_voc_objects(t), _registered(t))
+
+
+def training_manifest(spark: SparkSession, root: str) -> DataFrame:
+    """Training pages per split, with bounded unannotated negatives."""
+    return _manifest(Tables(spark, root))
+
+
+def voc_to_coco(spark: SparkSession, root: str) -> DataFrame:
+    """COCO annotations of the validation split with dense ids."""
+    return _coco(Tables(spark, root))[1]
+
+
+def annotations_by_area(spark: SparkSession, root: str) -> DataFrame:
+    """Validation annotations per category inside an area range."""
+    from .operators import datasets
+    return datasets.annotations_by_area(_coco(Tables(spark, root))[1])
+
+
+def sample_pages(spark: SparkSession, root: str) -> DataFrame:
+    """A seeded sample of registered pages."""
+    from .operators import datasets
+    return datasets.sample_pages(_registered(Tables(spark, root)))
+
+
+def resize_annotations(spark: SparkSession, root: str) -> DataFrame:
+    """Annotated boxes rescaled for a longest side of 1000 pixels."""
+    from .operators import datasets
+    return datasets.resize_boxes(_sized_objects(Tables(spark, root)), 1000.0).select(
+        "stem", "obj_idx", "new_w", "new_h", "x1", "y1", "x2", "y2", "area")
+
+
+def flip_annotations(spark: SparkSession, root: str) -> DataFrame:
+    """Annotated boxes mirrored horizontally within their page."""
+    from .operators import datasets
+    return datasets.flip_boxes(_sized_objects(Tables(spark, root))).select(
+        "stem", "obj_idx", "class_idx", "x1", "y1", "x2", "y2")
+
+
+def crop_annotations(spark: SparkSession, root: str) -> DataFrame:
+    """Annotated boxes cropped to a margin window around each table."""
+    from .operators import datasets
+    return datasets.crop_to_tables(_sized_objects(Tables(spark, root)))
+
+
+def build_training_targets(spark: SparkSession, root: str) -> DataFrame:
+    """Normalised training targets for the structure and detection recipes."""
+    from .operators import datasets
+    o = _sized_objects(Tables(spark, root))
+    return (datasets.build_targets(o, "structure", train=True)
+            .unionByName(datasets.build_targets(o, "detection", train=True)))
+
+
+def truth_table_shapes(spark: SparkSession, root: str) -> DataFrame:
+    """Shape statistics of each annotated table."""
+    from .operators import datasets
+    return datasets.truth_table_shapes(_voc_objects(Tables(spark, root)))
+
+
+# -- detector evaluation -----------------------------------------------------------
+
+def _det_eval_inputs(t: Tables):
+    from .operators import detection_eval as de
+    truth = de.truth_boxes(voc.table_annotations(t.voc_annotations), _registered(t))
+    scored = slots.detection_slot_scores(t.detection_slots, t.scans)
+    scored = scored.join(truth.select("image_id").distinct(), "image_id", "left_semi")
+    return truth, scored
+
+
+def _curves(t: Tables):
+    from .operators import detection_eval as de
+    truth, scored = _det_eval_inputs(t)
+    preds = scored.select("image_id", "query_idx", "class_idx", "score", "x1", "y1", "x2", "y2")
+    return truth, de.pr_curves(de.greedy_matches(preds, truth), truth)
+
+
+def evaluate_detection_ap(spark: SparkSession, root: str) -> DataFrame:
+    """COCO-style AP, AP50 and AP75 of detector slots against annotated tables."""
+    from .operators import detection_eval as de
+    truth, curves = _curves(Tables(spark, root))
+    return de.average_precision(curves, truth)
+
+
+def precision_recall_curve(spark: SparkSession, root: str) -> DataFrame:
+    """Precision, score and F1 at each recall point at IoU 0.5."""
+    from .operators import detection_eval as de
+    truth, curves = _curves(Tables(spark, root))
+    return de.precision_recall_table(curves, truth)
+
+
+def _matching(t: Tables):
+    from .operators import detection_eval as de
+    truth, scored = _det_eval_inputs(t)
+    costs = de.slot_truth_costs(scored, truth)
+    return truth, scored, costs, de.match_slots(costs)
+
+
+def match_structure_predictions(spark: SparkSession, root: str) -> DataFrame:
+    """Minimum-cost slot-to-truth matching per page: pair count and total cost."""
+    from .operators import detection_eval as de
+    return de.match_summary(_matching(Tables(spark, root))[3])
+
+
+def prediction_errors(spark: SparkSession, root: str) -> DataFrame:
+    """Per-page detector error measures after matching."""
+    from .operators import detection_eval as de
+    truth, scored, costs, pairs = _matching(Tables(spark, root))
+    return de.prediction_errors(scored, truth, costs, pairs)
+
+
+def topk_class_accuracy(spark: SparkSession, root: str) -> DataFrame:
+    """Share of matched slots whose true class is among the top-k logits."""
+    from .operators import detection_eval as de
+    truth, scored, costs, pairs = _matching(Tables(spark, root))
+    return de.topk_accuracy(scored, costs, pairs)

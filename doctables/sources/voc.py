@@ -21,6 +21,19 @@ def voc_parse_failures(voc: DataFrame) -> DataFrame:
             .select("xml_path", "stem", "split", F.col("p.error").alias("error")))
 
 
+def voc_objects(voc: DataFrame) -> DataFrame:
+    """Every object of every well-formed file: (stem, split, obj_idx, name, int_name, has_box, box)."""
+    objs = (parsed_voc(voc).where(F.col("p.ok"))
+            .select("stem", "split", F.posexplode("p.objects").alias("obj_idx", "o")))
+    name = strip(F.col("o.name"))
+    return objs.select(
+        "stem", "split", F.col("obj_idx").cast("int"), name.alias("name"),
+        F.when(name.rlike(r"^[+-]?[0-9]+$"), name.try_cast("int")).alias("int_name"),
+        F.col("o.has_box").alias("has_box"),
+        F.col("o.xmin").alias("x1"), F.col("o.ymin").alias("y1"),
+        F.col("o.xmax").alias("x2"), F.col("o.ymax").alias("y2"))
+
+
 def read_voc_annotations(voc: DataFrame, model_classes: DataFrame) -> DataFrame:
     """(stem, split, obj_idx, class_idx, x1, y1, x2, y2) per annotated object.
 
@@ -30,20 +43,29 @@ def read_voc_annotations(voc: DataFrame, model_classes: DataFrame) -> DataFrame:
     """
     from ..functions.lookup import bounded_broadcast
     labels = bounded_broadcast(model_classes.where(F.col("model") == "structure")
-                               .select(F.col("label").alias("_name"),
-                                       F.col("class_idx").alias("_looked_up"))
-                               .dropDuplicates(["_name"]))
-    objs = (parsed_voc(voc).where(F.col("p.ok"))
-            .select("stem", "split", F.posexplode("p.objects").alias("obj_idx", "o")))
-    name = strip(F.col("o.name"))
-    as_int = F.when(name.rlike(r"^[+-]?[0-9]+$"), name.try_cast("int"))
-    objs = objs.select("stem", "split", F.col("obj_idx").cast("int"), "o",
-                       name.alias("_name"), as_int.alias("_int"))
-    joined = objs.join(labels, "_name", "left")
+                               .select(F.col("label").alias("name"), F.col("class_idx").alias("_looked_up"))
+                               .dropDuplicates(["name"]))
+    joined = voc_objects(voc).join(labels, "name", "left")
     return (joined.select("stem", "split", "obj_idx",
-                          F.coalesce("_int", "_looked_up").alias("class_idx"),
-                          F.col("o.has_box").alias("_has_box"),
-                          F.col("o.xmin").alias("x1"), F.col("o.ymin").alias("y1"),
-                          F.col("o.xmax").alias("x2"), F.col("o.ymax").alias("y2"))
-            .where(F.col("class_idx").isNotNull() & F.col("_has_box"))
-            .drop("_has_box"))
+                          F.coalesce("int_name", "_looked_up").alias("class_idx"),
+                          "has_box", "x1", "y1", "x2", "y2")
+            .where(F.col("class_idx").isNotNull() & F.col("has_box"))
+            .drop("has_box"))
+
+
+#: Object names that mark whole tables, with their detection class index.
+DETECTION_TABLE_NAMES = {"table": 0, "table rotated": 1}
+
+
+def table_annotations(voc: DataFrame) -> DataFrame:
+    """Annotated whole-table objects: named 'table' (class 0) or 'table rotated' (class 1).
+
+    An integer name 0 (the table class in the structure labels) also counts
+    as 'table'.
+    """
+    name_class = F.when(F.col("name") == "table", F.lit(0)) \
+        .when(F.col("name") == "table rotated", F.lit(1)) \
+        .when(F.col("int_name") == 0, F.lit(0))
+    return (voc_objects(voc).where(F.col("has_box"))
+            .select("stem", "split", "obj_idx", name_class.alias("class_idx"), "x1", "y1", "x2", "y2")
+            .where(F.col("class_idx").isNotNull()))
