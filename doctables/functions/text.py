@@ -38,3 +38,7 @@ def file_extension(name: Column) -> Column:
 def base_name(path: Column) -> Column:
     """Last path component."""
     return F.regexp_extract(path, r"([^/]*)$", 1)
+
+
+# DuckDB form of :func:`strip`, for reference SQL: ``{}`` is the argument.
+STRIP_SQL = (r"regexp_replace({}, '^[\s\x0b\x1c-\x1f\x{{85}}\p{{Z}}]+|[\s\x0b\x1c-\x1f\x{{85}}\p{{Z}}]+$', '', 'g')")

@@ -458,3 +458,69 @@ def topk_class_accuracy(spark: SparkSession, root: str) -> DataFrame:
     from .operators import detection_eval as de
     truth, scored, costs, pairs = _matching(Tables(spark, root))
     return de.topk_accuracy(scored, costs, pairs)
+
+
+# -- training logs -------------------------------------------------------------------
+
+def rolling_train_metrics(spark: SparkSession, root: str) -> DataFrame:
+    """Rolling median, mean, max and running mean of training loss per run."""
+    from .operators import training_logs
+    return training_logs.rolling_metrics(training_logs.parse_log(Tables(spark, root).train_log))
+
+
+def smoothed_train_curves(spark: SparkSession, root: str) -> DataFrame:
+    """Per run, train and test loss with gaps filled and exponentially smoothed."""
+    from .operators import training_logs
+    return training_logs.smoothed_curves(training_logs.parse_log(Tables(spark, root).train_log))
+
+
+# -- layout elements to Markdown ------------------------------------------------------
+
+def reflow_paragraphs(spark: SparkSession, root: str) -> DataFrame:
+    """Paragraph text reflowed: hyphenation joined, wrapped lines merged, paragraph breaks kept."""
+    from .operators import markdown
+    return markdown.reflow_paragraphs(Tables(spark, root).layout_elements)
+
+
+def normalize_formulas(spark: SparkSession, root: str) -> DataFrame:
+    """Formula and text elements with bare LaTeX wrapped and newlines inside math made line breaks."""
+    from .operators import markdown
+    return markdown.normalize_formulas(Tables(spark, root).layout_elements)
+
+
+def render_blocks(spark: SparkSession, root: str) -> DataFrame:
+    """Headings, list items and figures as Markdown blocks."""
+    from .operators import markdown
+    return markdown.render_blocks(Tables(spark, root).layout_elements)
+
+
+def layout_tables_to_markdown(spark: SparkSession, root: str) -> DataFrame:
+    """Table elements as HTML tables or Markdown pipe tables."""
+    from .operators import markdown
+    return markdown.layout_tables_to_markdown(Tables(spark, root).layout_elements)
+
+
+def render_algorithms(spark: SparkSession, root: str) -> DataFrame:
+    """Algorithm elements as a bold caption and a fenced body."""
+    from .operators import markdown
+    return markdown.render_algorithms(Tables(spark, root).layout_elements)
+
+
+def layout_to_markdown(spark: SparkSession, root: str) -> DataFrame:
+    """One Markdown text per page from its layout elements in reading order."""
+    from .operators import markdown
+    return markdown.page_markdown(Tables(spark, root).layout_elements)
+
+
+def merge_document_markdown(spark: SparkSession, root: str) -> DataFrame:
+    """One Markdown text per source document, pages in order with separators."""
+    from .operators import markdown
+    t = Tables(spark, root)
+    return markdown.document_markdown(markdown.page_markdown(t.layout_elements), _registered(t))
+
+
+def bundle_document_pages(spark: SparkSession, root: str) -> DataFrame:
+    """One record per source document with its page count and ordered page element lists."""
+    from .operators import markdown
+    t = Tables(spark, root)
+    return markdown.bundle_pages(t.layout_elements, _registered(t))

@@ -125,3 +125,55 @@ def ocr_stats(scans: DataFrame, tokens: DataFrame) -> DataFrame:
         "total_tokens",
         F.when(F.col("succeeded") > 0, F.col("total_tokens") / F.col("succeeded"))
         .otherwise(F.lit(0.0)).alias("mean_tokens"))
+
+
+def _page_tokens_sql(min_conf: float = MIN_CONFIDENCE, line_gap: float = LINE_GAP) -> str:
+    from ..functions.text import STRIP_SQL
+    return f"""
+WITH RECURSIVE latest AS (
+  SELECT DISTINCT ON (w.image_id, w.word_idx) w.*
+  FROM ocr_words w
+  JOIN (SELECT image_id, max(ocr_at) AS m FROM ocr_words GROUP BY image_id) l
+    ON w.image_id = l.image_id AND w.ocr_at = l.m),
+kept AS (
+  SELECT image_id, word_idx, confidence, polygon[1][2] AS oy,
+         list_min(list_transform(polygon, lambda p: p[2])) AS min_y,
+         CAST(trunc(list_min(list_transform(polygon, lambda p: p[1]))) AS INTEGER) AS x1,
+         CAST(trunc(list_min(list_transform(polygon, lambda p: p[2]))) AS INTEGER) AS y1,
+         CAST(trunc(list_max(list_transform(polygon, lambda p: p[1]))) AS INTEGER) AS x2,
+         CAST(trunc(list_max(list_transform(polygon, lambda p: p[2]))) AS INTEGER) AS y2,
+         coalesce({STRIP_SQL.format('text')}, '') AS text
+  FROM latest WHERE confidence >= {min_conf}),
+ordered AS (
+  SELECT *, CAST(row_number() OVER (PARTITION BY image_id ORDER BY oy, word_idx) - 1 AS INTEGER) AS span_num
+  FROM kept),
+lines AS (
+  SELECT image_id, span_num, min_y AS anchor, 0 AS line_num FROM ordered WHERE span_num = 0
+  UNION ALL
+  SELECT o.image_id, o.span_num,
+         CASE WHEN abs(o.min_y - l.anchor) > {line_gap} THEN o.min_y ELSE l.anchor END,
+         CASE WHEN abs(o.min_y - l.anchor) > {line_gap} THEN l.line_num + 1 ELSE l.line_num END
+  FROM lines l JOIN ordered o ON o.image_id = l.image_id AND o.span_num = l.span_num + 1)
+SELECT o.image_id, o.span_num, o.text, o.x1, o.y1, o.x2, o.y2, CAST(l.line_num AS INTEGER) AS line_num,
+       0 AS block_num, o.confidence
+FROM ordered o JOIN lines l USING (image_id, span_num)
+"""
+
+
+#: Reference SQL (DuckDB) for page tokens.
+PAGE_TOKENS_SQL = _page_tokens_sql()
+
+#: Reference SQL (DuckDB) for the OCR stage report.
+OCR_STATS_SQL = f"""
+WITH tokens AS ({PAGE_TOKENS_SQL}),
+attempted AS (
+  SELECT DISTINCT image_id FROM scans
+  WHERE regexp_matches(lower(file_name), '\\.(jpg|jpeg|png|tif|tiff|bmp)$')),
+per_page AS (SELECT image_id, count(*) AS n FROM tokens GROUP BY image_id),
+j AS (SELECT a.image_id, coalesce(p.n, 0) AS n FROM attempted a LEFT JOIN per_page p USING (image_id))
+SELECT count(*) AS attempted, count(*) FILTER (WHERE n > 0) AS succeeded,
+       count(*) FILTER (WHERE n = 0) AS failed, CAST(sum(n) AS BIGINT) AS total_tokens,
+       CASE WHEN count(*) FILTER (WHERE n > 0) > 0
+            THEN sum(n) / count(*) FILTER (WHERE n > 0) ELSE 0.0 END AS mean_tokens
+FROM j
+"""

@@ -78,3 +78,18 @@ def page_sizes(scans: DataFrame) -> DataFrame:
 def page_stems(scans: DataFrame) -> DataFrame:
     """(image_id, stem, width, height) of every raw scan row."""
     return scans.select("image_id", file_stem(F.col("file_name")).alias("stem"), "width", "height")
+
+
+#: Reference SQL (DuckDB) for the registered scans.
+INGEST_SCANS_SQL = r"""
+WITH files AS (
+  SELECT *, CASE WHEN contains(file_name, '.') THEN regexp_extract(file_name, '^(.*)\.[^.]*$', 1)
+                 ELSE file_name END AS stem
+  FROM scans
+  WHERE lower(regexp_extract(file_name, '\.([^.]*)$', 1)) IN ('jpg', 'jpeg', 'png', 'tif', 'tiff', 'bmp')),
+good AS (
+  SELECT * FROM files WHERE width > 0 AND height > 0 AND raster IS NOT NULL),
+ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY stem ORDER BY ingested_at DESC, image_id DESC) AS rn FROM good)
+SELECT image_id, stem, source_file, page_num, width, height, ingested_at FROM ranked WHERE rn = 1
+"""
