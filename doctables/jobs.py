@@ -524,3 +524,69 @@ def bundle_document_pages(spark: SparkSession, root: str) -> DataFrame:
     from .operators import markdown
     t = Tables(spark, root)
     return markdown.bundle_pages(t.layout_elements, _registered(t))
+
+
+# -- exports, stages and pixels --------------------------------------------------------
+
+def export_table_files(spark: SparkSession, root: str) -> DataFrame:
+    """(path, content): each current table's HTML and CSV as named files per origin."""
+    t = Tables(spark, root)
+    current = _current_markup(t)
+    cells = markup.markup_cells(current)
+    parsed = markup.parsed_markup(current).where(F.col("p.ok")).select("table_id", "origin")
+    html = _grid.to_html(cells, parsed)
+    csv = _grid.to_csv(cells)
+
+    def named(df: DataFrame, ext: str, col: str) -> DataFrame:
+        return df.select(F.concat_ws("", "origin", F.lit("/"), F.col("table_id").cast("string"),
+                                     F.lit(ext)).alias("path"), F.col(col).alias("content"))
+    return named(html, ".html", "html").unionByName(named(csv, ".csv", "csv"))
+
+
+def _run_dir(spark: SparkSession, name: str, root: str) -> str:
+    import hashlib
+    from .session import checkpoint_dir
+    tag = hashlib.sha1(root.rstrip("/").encode()).hexdigest()[:12]
+    return f"{checkpoint_dir(spark).rstrip('/')}/{name}-{tag}"
+
+
+def run_stages(spark: SparkSession, root: str) -> DataFrame:
+    """Detection, OCR and recognition stored as stages, reusing finished ones on a rerun."""
+    from .plans import pipelines
+    return pipelines.run_stages(Tables(spark, root), _run_dir(spark, "stages", root))
+
+
+def stage_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Crops found and kept, token sets, HTML, CSV and JSON outputs of the stages."""
+    from .plans import pipelines
+    return pipelines.stage_counts(Tables(spark, root))
+
+
+def raster_content_bounds(spark: SparkSession, root: str) -> DataFrame:
+    """Box of dark content on each page raster."""
+    from .operators import pixels
+    return pixels.raster_content_bounds(Tables(spark, root).scans)
+
+
+def snap_to_whitespace(spark: SparkSession, root: str) -> DataFrame:
+    """Layout table boxes widened until their edges run through white space."""
+    from .operators import pixels
+    t = Tables(spark, root)
+    return pixels.snap_to_whitespace(_layout_boxes(t), t.scans)
+
+
+def extract_crops(spark: SparkSession, root: str) -> DataFrame:
+    """Each fused detection's crop cut from its page raster, rotated tables turned upright."""
+    from .operators import pixels
+    t = Tables(spark, root)
+    windows = detection.crop_windows(_fused(t), scans.page_stems(t.scans))
+    return pixels.extract_crops(windows, t.scans)
+
+
+def run_model(spark: SparkSession, root: str) -> DataFrame:
+    """Every registered page scored by a page model loaded once per worker, errors kept per row."""
+    from .operators import pixels
+    t = Tables(spark, root)
+    pages = _registered(t).select("image_id").join(t.scans.select("image_id", "raster"), "image_id")
+    return pixels.run_model(pages, pixels.InkDensityModel, "ink_share double, threshold int",
+                            key=["image_id"], inputs=["raster"])

@@ -155,3 +155,75 @@ def recognition_summary(objects: DataFrame, summary: DataFrame) -> DataFrame:
                     F.coalesce("n_cells", F.lit(0)).cast("bigint").alias("n_cells"),
                     F.coalesce("has_html", F.lit(False)).alias("has_html"),
                     F.coalesce("has_csv", F.lit(False)).alias("has_csv")))
+
+
+# -- stored stages ------------------------------------------------------------------
+
+#: Stage names in run order, each stored as one Parquet dataset.
+STAGES = ("detections", "tokens", "tables")
+
+
+def _stage_done(spark: SparkSession, path: str) -> bool:
+    jvm = spark._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path, "_SUCCESS")
+    return p.getFileSystem(spark._jsc.hadoopConfiguration()).exists(p)
+
+
+def run_stages(t: Tables, out_dir: str, skip_detection: bool = False, skip_ocr: bool = False,
+               profile: str = "extract") -> DataFrame:
+    """Detection, OCR tokens and recognition as stored stages under ``out_dir``.
+
+    A stage whose dataset is complete (Spark's ``_SUCCESS`` marker) is read
+    back instead of recomputed, so a stopped run resumes at the first missing
+    stage; ``skip_detection`` / ``skip_ocr`` demand that the stored stage be
+    reused.  Later stages read the stored earlier ones, so each stage's plan
+    starts from Parquet.  An empty stage fails the run.  Returns one row per
+    stage: (stage, path, rows, reused).
+    """
+    spark = t.spark
+    paths = {s: f"{out_dir.rstrip('/')}/{s}" for s in STAGES}
+    report = []
+
+    def stage(name: str, build, must_reuse: bool) -> DataFrame:
+        done = _stage_done(spark, paths[name])
+        if must_reuse and not done:
+            raise RuntimeError(f"stage '{name}' was asked to be reused but is not stored at {paths[name]}")
+        if not done:
+            build().write.mode("overwrite").parquet(paths[name])
+        stored = spark.read.parquet(paths[name])
+        n = stored.count()
+        if n == 0:
+            raise RuntimeError(f"stage '{name}' produced no rows")
+        report.append((name, paths[name], n, done))
+        return stored
+
+    stage("detections", lambda: detection_table(detect(t)), skip_detection)
+    tokens = stage("tokens", lambda: ocr.page_tokens(t.ocr_words), skip_ocr)
+    stage("tables", lambda: recognize_tables(t.structure_slots, t.model_classes, tokens, profile)[1], False)
+    return spark.createDataFrame(report, "stage string, path string, rows long, reused boolean")
+
+
+def stage_counts(t: Tables) -> DataFrame:
+    """(stage, output, n): what each stage produces, counted over the whole run.
+
+    Detection: crops found (fused detections) and kept (crops with stored
+    structure output); OCR: pages with a token set; recognition: tables with
+    HTML, with CSV, and pages with a detection JSON document.
+    """
+    d = detect(t)
+    tokens = ocr.page_tokens(t.ocr_words)
+    _, summary = recognize_tables(t.structure_slots, t.model_classes, tokens)
+    kept = link_crops_to_detections(t.structure_slots, d.crops).select("det_idx", "crop_id")
+    parts = [
+        ("detection", "crops_found", d.fused.agg(F.count(F.lit(1)).alias("n"))),
+        ("detection", "crops_kept", kept.agg(F.count_distinct("crop_id").alias("n"))),
+        ("ocr", "token_sets", tokens.agg(F.count_distinct("image_id").alias("n"))),
+        ("recognition", "html", summary.agg(F.count_if(F.col("html").isNotNull()).alias("n"))),
+        ("recognition", "csv", summary.agg(F.count_if(F.col("csv").isNotNull()).alias("n"))),
+        ("detection", "json", d.fused.agg(F.count_distinct("image_id").alias("n"))),
+    ]
+    out = None
+    for stage_name, output, df in parts:
+        row = df.select(F.lit(stage_name).alias("stage"), F.lit(output).alias("output"), F.col("n").cast("bigint"))
+        out = row if out is None else out.unionByName(row)
+    return out
