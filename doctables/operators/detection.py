@@ -173,9 +173,16 @@ def box_overlaps(a: DataFrame, b: DataFrame) -> DataFrame:
     pb = b.select("image_id", "query_idx", *[F.col(c).alias("b_" + c) for c in _BOX])
     j = pa.join(pb, "image_id")
     ab, bb = boxes.cols("a_"), boxes.cols("b_")
+    # greatest/least skip nulls, so a box with a missing coordinate gets no measures at all.
+    known = F.lit(True)
+    for c in (*ab, *bb):
+        known = known & c.isNotNull()
+
+    def measure(m):
+        return F.when(known, m)
     return j.select("image_id", "det_idx", "query_idx",
-                    boxes.iou(ab, bb).alias("iou"), boxes.hull_iou(ab, bb).alias("hull_iou"),
-                    boxes.iob(ab, bb).alias("iob"), boxes.giou(ab, bb).alias("giou"))
+                    measure(boxes.iou(ab, bb)).alias("iou"), measure(boxes.hull_iou(ab, bb)).alias("hull_iou"),
+                    measure(boxes.iob(ab, bb)).alias("iob"), measure(boxes.giou(ab, bb)).alias("giou"))
 
 
 def validate_unit_boxes(elements: DataFrame) -> DataFrame:
@@ -226,3 +233,64 @@ def page_detection_json(fused: DataFrame, pages: DataFrame) -> DataFrame:
     return j.select("image_id", "stem", F.to_json(F.transform(
         "d", lambda d: F.struct(d["label"].alias("label"), d["score"].alias("score"),
                                 d["bbox"].alias("bbox"), d["source"].alias("source")))).alias("json"))
+
+
+def _detection_sql():
+    from ..sources.layout import LAYOUT_TABLE_BOXES_SQL
+    from ..sources.scans import INGEST_SCANS_SQL
+    from ..sources.slots import DECODE_DETECTION_SLOTS_SQL
+    return LAYOUT_TABLE_BOXES_SQL, INGEST_SCANS_SQL, DECODE_DETECTION_SLOTS_SQL
+
+
+_A_SQL, _PAGES_SQL, _B_SQL = _detection_sql()
+
+#: Reference SQL (DuckDB) for the best detector table per page.
+PRIMARY_TABLE_PER_PAGE_SQL = f"""
+WITH b AS ({_B_SQL})
+SELECT image_id, query_idx, label, score, x1, y1, x2, y2 FROM (
+  SELECT *, row_number() OVER (PARTITION BY image_id ORDER BY score DESC, query_idx) AS rn FROM b) WHERE rn = 1
+"""
+
+#: Reference SQL (DuckDB) for layout element box validation.
+VALIDATE_LAYOUT_BOXES_SQL = """
+WITH d AS (SELECT DISTINCT image_id, reading_order, label, bbox, text FROM layout_elements),
+r AS (SELECT *, CASE
+  WHEN bbox IS NULL OR len(bbox) <> 4 OR list_count(bbox) <> 4 THEN 'shape'
+  WHEN bbox[3] <= bbox[1] OR bbox[4] <= bbox[2] THEN 'extent'
+  WHEN bbox[1] < 0 OR bbox[2] < 0 THEN 'origin'
+  WHEN bbox[3] > 1 OR bbox[4] > 1 THEN 'outside' END AS reason FROM d)
+SELECT image_id, reading_order, label, reason IS NULL AS is_valid, reason FROM r
+"""
+
+#: Reference SQL (DuckDB) for detector agreement per page.
+DETECTOR_AGREEMENT_SQL = f"""
+WITH RECURSIVE a AS ({_A_SQL}), b AS ({_B_SQL}), p AS ({_PAGES_SQL}),
+f AS (SELECT p.image_id, p.image_id IN (SELECT image_id FROM a) AS ha, p.image_id IN (SELECT image_id FROM b) AS hb FROM p)
+SELECT count(*) FILTER (WHERE ha AND hb) AS both, count(*) FILTER (WHERE ha AND NOT hb) AS only_a,
+       count(*) FILTER (WHERE hb AND NOT ha) AS only_b, count(*) FILTER (WHERE NOT ha AND NOT hb) AS neither
+FROM f
+"""
+
+#: Reference SQL (DuckDB) for overlap measures of every layout/detector box pair.
+DETECTOR_BOX_OVERLAPS_SQL = f"""
+WITH RECURSIVE a AS ({_A_SQL}), b AS ({_B_SQL}),
+j AS (
+  SELECT a.image_id, a.det_idx, b.query_idx,
+         greatest(least(a.x2, b.x2) - greatest(a.x1, b.x1), 0) * greatest(least(a.y2, b.y2) - greatest(a.y1, b.y1), 0) AS i,
+         (a.x2 - a.x1) * (a.y2 - a.y1) AS area_a, (b.x2 - b.x1) * (b.y2 - b.y1) AS area_b,
+         (greatest(a.x2, b.x2) - least(a.x1, b.x1)) * (greatest(a.y2, b.y2) - least(a.y1, b.y1)) AS hull,
+         coalesce(a.x1 IS NOT NULL AND a.y1 IS NOT NULL AND a.x2 IS NOT NULL AND a.y2 IS NOT NULL
+                  AND b.x1 IS NOT NULL AND b.y1 IS NOT NULL AND b.x2 IS NOT NULL AND b.y2 IS NOT NULL, false) AS known
+  FROM a JOIN b ON a.image_id = b.image_id),
+k AS (SELECT *, area_a + area_b - i AS u FROM j WHERE known),
+n AS (SELECT image_id, det_idx, query_idx FROM j WHERE NOT known)
+SELECT image_id, det_idx, query_idx, NULL::DOUBLE AS iou, NULL::DOUBLE AS hull_iou, NULL::DOUBLE AS iob,
+       NULL::DOUBLE AS giou FROM n
+UNION ALL
+SELECT image_id, det_idx, query_idx,
+       CASE WHEN u = 0 THEN 0 ELSE i / u END AS iou,
+       CASE WHEN hull = 0 THEN 0 ELSE i / hull END AS hull_iou,
+       CASE WHEN area_a = 0 THEN 0 ELSE i / area_a END AS iob,
+       CASE WHEN u = 0 THEN 0 ELSE i / u END - CASE WHEN hull = 0 THEN 0 ELSE (hull - u) / hull END AS giou
+FROM k
+"""

@@ -100,3 +100,63 @@ def document_word_counts(tokens: DataFrame, pages: DataFrame) -> DataFrame:
     return j.groupBy("source_file").agg(F.count(F.lit(1)).alias("pages"),
                                         F.sum("n").cast("bigint").alias("tokens"),
                                         F.sum("c").cast("bigint").alias("chars"))
+
+
+def _tokens_sql():
+    from ..functions.text import STRIP_SQL
+    from ..sources.ocr import PAGE_TOKENS_SQL
+    from ..sources.scans import INGEST_SCANS_SQL
+    return STRIP_SQL, PAGE_TOKENS_SQL, INGEST_SCANS_SQL
+
+
+_STRIP, _TOKENS, _PAGES = _tokens_sql()
+
+#: Reference SQL (DuckDB) for each page's plain text.
+PAGE_TEXT_SQL = f"""
+WITH RECURSIVE t AS ({_TOKENS}),
+l AS (SELECT image_id, block_num, line_num, string_agg(text, ' ' ORDER BY span_num) AS lt
+      FROM t GROUP BY image_id, block_num, line_num),
+r AS (SELECT *, row_number() OVER (PARTITION BY image_id ORDER BY block_num DESC, line_num DESC) AS back FROM l)
+SELECT image_id,
+       {_STRIP.format("string_agg(CASE WHEN back = 1 THEN lt ELSE " + _STRIP.format("lt") + " END, ' ' ORDER BY block_num, line_num)")} AS text
+FROM r GROUP BY image_id
+"""
+
+#: Reference SQL (DuckDB) for per-document word counts.
+DOCUMENT_WORD_COUNTS_SQL = f"""
+WITH RECURSIVE t AS ({_TOKENS}),
+p AS ({_PAGES})
+SELECT p.source_file, count(DISTINCT t.image_id) AS pages, count(*) AS tokens, CAST(sum(length(t.text)) AS BIGINT) AS chars
+FROM t JOIN p ON p.image_id = t.image_id GROUP BY p.source_file
+"""
+
+#: Reference SQL (DuckDB) for registered pages without usable tokens.
+PAGES_WITHOUT_TOKENS_SQL = f"""
+WITH RECURSIVE t AS ({_TOKENS}),
+p AS ({_PAGES})
+SELECT p.image_id, p.stem,
+       CASE WHEN EXISTS (SELECT 1 FROM ocr_words w WHERE w.image_id = p.image_id) THEN 'empty' ELSE 'missing' END AS reason
+FROM p WHERE NOT EXISTS (SELECT 1 FROM t WHERE t.image_id = p.image_id AND t.text <> '')
+"""
+
+#: Reference SQL (DuckDB) for page tokens mapped into structure crops.
+CROP_TOKENS_SQL = f"""
+WITH RECURSIVE t AS ({_TOKENS}),
+c AS (SELECT DISTINCT crop_id, image_id, crop_window, rotated, crop_width, crop_height FROM structure_slots),
+j AS (
+  SELECT c.crop_id, c.image_id, c.rotated, crop_window[1] AS wx1, crop_window[2] AS wy1, crop_window[4] AS wy2,
+         t.span_num, t.text, t.line_num, t.x1, t.y1, t.x2, t.y2,
+         greatest(least(t.x2, crop_window[3]) - greatest(t.x1, crop_window[1]), 0)
+           * greatest(least(t.y2, crop_window[4]) - greatest(t.y1, crop_window[2]), 0) AS inter,
+         CAST((t.x2 - t.x1) AS DOUBLE) * (t.y2 - t.y1) AS area
+  FROM c JOIN t ON t.image_id = c.image_id),
+k AS (SELECT *, x1 - wx1 AS sx1, y1 - wy1 AS sy1, x2 - wx1 AS sx2, y2 - wy1 AS sy2, wy2 - wy1 AS hc
+      FROM j WHERE area > 0 AND inter / area >= 0.5)
+SELECT crop_id, image_id, span_num, text,
+       CASE WHEN rotated THEN hc - sy2 - 1 ELSE sx1 END AS x1,
+       CASE WHEN rotated THEN sx1 ELSE sy1 END AS y1,
+       CASE WHEN rotated THEN hc - sy1 - 1 ELSE sx2 END AS x2,
+       CASE WHEN rotated THEN sx2 ELSE sy2 END AS y2,
+       line_num
+FROM k
+"""

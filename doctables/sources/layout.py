@@ -113,3 +113,61 @@ def layout_table_boxes(parsed: DataFrame, page_sizes: DataFrame,
         "image_id", (F.row_number().over(order) - 1).cast("int").alias("det_idx"),
         *[F.col(c).cast("double").alias(c) for c in ("x1", "y1", "x2", "y2")],
         F.lit(score).alias("score"), F.lit("table").alias("label"))
+
+
+def _parse_replies_sql() -> str:
+    from ..functions.text import STRIP_SQL
+    num = r"(\d*\.?\d+)"
+    item = r"\[" + r",\s*".join([num] * 4) + r"\]\s*([\p{L}\p{N}_]+)"
+    cleaned = STRIP_SQL.format("replace(replace(replace(response, prompt, ''), '<pad>', ''), '</s>', '')")
+    groups = ",\n       ".join(f"regexp_extract_all(t, '{item}', {i}) AS g{i}" for i in range(1, 6))
+    return f"""
+WITH latest AS (
+  SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY image_id ORDER BY received_at DESC, reply_id DESC) AS rn
+                 FROM layout_replies) WHERE rn = 1),
+cleaned AS (SELECT image_id, {cleaned} AS t FROM latest),
+m AS (SELECT image_id, {groups} FROM cleaned),
+e AS (SELECT image_id, g1, g2, g3, g4, g5, generate_subscripts(g1, 1) AS i FROM m)
+SELECT image_id, CAST(i - 1 AS INTEGER) AS elem_idx, CAST(g1[i] AS DOUBLE) AS fx1, CAST(g2[i] AS DOUBLE) AS fy1,
+       CAST(g3[i] AS DOUBLE) AS fx2, CAST(g4[i] AS DOUBLE) AS fy2, g5[i] AS label
+FROM e
+"""
+
+
+#: Reference SQL (DuckDB) for the parsed layout replies.
+PARSE_LAYOUT_REPLIES_SQL = _parse_replies_sql()
+
+#: Reference SQL (DuckDB) for the layout-model table boxes (the previous-box rule as a recursive CTE).
+LAYOUT_TABLE_BOXES_SQL = f"""
+WITH RECURSIVE parsed AS ({PARSE_LAYOUT_REPLIES_SQL}),
+tabs AS (
+  SELECT p.image_id, p.elem_idx, s.width AS W, s.height AS H, greatest(s.width, s.height) AS S,
+         least(greatest(trunc(fx1 * greatest(s.width, s.height)), 0), greatest(s.width, s.height)) AS x1,
+         least(greatest(trunc(fy1 * greatest(s.width, s.height)), 0), greatest(s.width, s.height)) AS y1,
+         least(greatest(trunc(fx2 * greatest(s.width, s.height)), 0), greatest(s.width, s.height)) AS x2r,
+         least(greatest(trunc(fy2 * greatest(s.width, s.height)), 0), greatest(s.width, s.height)) AS y2r
+  FROM parsed p JOIN scans s ON s.image_id = p.image_id AND s.width > 0 AND s.height > 0
+  WHERE p.label = 'tab'),
+fixed AS (
+  SELECT *, CASE WHEN x2r <= x1 THEN x1 + 1 ELSE x2r END AS x2, CASE WHEN y2r <= y1 THEN y1 + 1 ELSE y2r END AS y2,
+         row_number() OVER (PARTITION BY image_id ORDER BY elem_idx) AS k
+  FROM tabs),
+adj AS (
+  SELECT image_id, k, elem_idx, W, H, S, x1, y1, x2, y2 FROM fixed WHERE k = 1
+  UNION ALL
+  SELECT f.image_id, f.k, f.elem_idx, f.W, f.H, f.S, f.x1,
+         CASE WHEN f.x1 < a.x2 AND f.x2 > a.x1 AND f.y1 < a.y2 AND f.y2 > a.y1 THEN a.y2 ELSE f.y1 END,
+         f.x2,
+         CASE WHEN f.x1 < a.x2 AND f.x2 > a.x1 AND f.y1 < a.y2 AND f.y2 > a.y1
+              THEN greatest(f.y2, a.y2 + 1) ELSE f.y2 END
+  FROM adj a JOIN fixed f ON f.image_id = a.image_id AND f.k = a.k + 1),
+mapped AS (
+  SELECT image_id, elem_idx,
+         least(greatest(x1 - (S - W) // 2, 0), W) AS x1, least(greatest(y1 - (S - H) // 2, 0), H) AS y1,
+         least(greatest(x2 - (S - W) // 2, 0), W) AS x2, least(greatest(y2 - (S - H) // 2, 0), H) AS y2
+  FROM adj)
+SELECT image_id, CAST(row_number() OVER (PARTITION BY image_id ORDER BY elem_idx) - 1 AS INTEGER) AS det_idx,
+       CAST(x1 AS DOUBLE) AS x1, CAST(y1 AS DOUBLE) AS y1, CAST(x2 AS DOUBLE) AS x2, CAST(y2 AS DOUBLE) AS y2,
+       CAST(0.95 AS DOUBLE) AS score, 'table' AS label
+FROM mapped WHERE x2 > x1 AND y2 > y1
+"""

@@ -71,3 +71,47 @@ def detection_slot_scores(slots: DataFrame, scans: DataFrame, n_real_classes: in
     return sized.select("image_id", "query_idx", idx.alias("class_idx"), prob.alias("score"),
                         "logits", "box", "width", "height",
                         *_pixel_box("box", F.col("width"), F.col("height")))
+
+
+def _decode_sql(table: str, model: str, key: str, width: str, height: str, source: str) -> str:
+    return f"""
+WITH s AS ({source}),
+d AS (SELECT *, list_transform(logits, lambda x: CAST(x AS DOUBLE)) AS l FROM s),
+m AS (SELECT *, list_max(l) AS mx FROM d),
+p AS (SELECT *, CAST(list_position(l, mx) - 1 AS INTEGER) AS class_idx,
+             1.0 / list_sum(list_transform(l, lambda x: exp(x - mx))) AS score FROM m)
+SELECT {key}, query_idx, c.label, score,
+       (CAST(box[1] AS DOUBLE) - CAST(box[3] AS DOUBLE) / 2) * {width} AS x1,
+       (CAST(box[2] AS DOUBLE) - CAST(box[4] AS DOUBLE) / 2) * {height} AS y1,
+       (CAST(box[1] AS DOUBLE) + CAST(box[3] AS DOUBLE) / 2) * {width} AS x2,
+       (CAST(box[2] AS DOUBLE) + CAST(box[4] AS DOUBLE) / 2) * {height} AS y2
+FROM p JOIN model_classes c ON c.model = '{model}' AND c.class_idx = p.class_idx
+WHERE c.label <> 'no object' AND score >= c.threshold
+"""
+
+
+#: Reference SQL (DuckDB) for decoded detector slots.
+DECODE_DETECTION_SLOTS_SQL = _decode_sql(
+    "detection_slots", "detection", "image_id", "width", "height",
+    """SELECT d_img.*, sc.width, sc.height FROM
+         (SELECT DISTINCT image_id, query_idx, scored_at, logits, box FROM detection_slots WHERE error IS NULL) d_img
+       JOIN scans sc ON sc.image_id = d_img.image_id AND sc.width > 0 AND sc.height > 0""")
+
+#: Reference SQL (DuckDB) for decoded structure slots.
+DECODE_STRUCTURE_SLOTS_SQL = _decode_sql(
+    "structure_slots", "structure", "crop_id", "crop_width", "crop_height",
+    "SELECT DISTINCT crop_id, query_idx, logits, box, crop_width, crop_height FROM structure_slots")
+
+#: Reference SQL (DuckDB) for every structure slot scored by its best real class.
+FOREGROUND_SLOTS_SQL = """
+WITH d AS (SELECT DISTINCT crop_id, query_idx, list_transform(logits, lambda x: CAST(x AS DOUBLE)) AS l,
+                  box, crop_width, crop_height FROM structure_slots),
+m AS (SELECT *, list_max(l) AS mx, list_max(l[1:6]) AS best FROM d)
+SELECT crop_id, query_idx, CAST(list_position(l[1:6], best) - 1 AS INTEGER) AS label_idx,
+       exp(best - mx) / list_sum(list_transform(l, lambda x: exp(x - mx))) AS score,
+       (CAST(box[1] AS DOUBLE) - CAST(box[3] AS DOUBLE) / 2) * crop_width AS x1,
+       (CAST(box[2] AS DOUBLE) - CAST(box[4] AS DOUBLE) / 2) * crop_height AS y1,
+       (CAST(box[1] AS DOUBLE) + CAST(box[3] AS DOUBLE) / 2) * crop_width AS x2,
+       (CAST(box[2] AS DOUBLE) + CAST(box[4] AS DOUBLE) / 2) * crop_height AS y2
+FROM m
+"""
