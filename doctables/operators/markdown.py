@@ -179,10 +179,11 @@ def render_element(label: Column, text: Column, position: Column) -> Column:
             .when(~label.isin(*SPECIAL_LABELS), F.concat(handle_text(s), F.lit("\n\n"))))
 
 
-def post_process(md: Column) -> Column:
-    """Document-level fixes: author blocks, abstract, equation tags, display-math ends, spacing."""
-    md = _map_matches(md, r"(?s)\\author\{.*?\}",
-                      lambda m: handle_text(F.regexp_extract(m, r"(?s)^\\author\{(.*)\}$", 1)))
+_AUTHOR = r"(?s)\\author\{.*?\}"
+
+
+def _after_author(md: Column) -> Column:
+    """Document-level fixes after author blocks: abstract, equation tags, display-math ends, spacing."""
     md = F.regexp_replace(md, r"(?s)\\begin\{abstract\}(.*?)\\end\{abstract\}", r"**Abstract** $1")
     md = F.replace(md, F.lit(r"\begin{abstract}"), F.lit("**Abstract**"))
     md = F.regexp_replace(md, r"\\eqno\{\((.*?)\)\}", r"\\tag{$1}")
@@ -193,6 +194,33 @@ def post_process(md: Column) -> Column:
     return F.regexp_replace(md, "\n{3,}", "\n\n")
 
 
+def _math_pass(pattern: str):
+    def one(x):
+        return _map_matches(x, pattern, lambda m: F.replace(m, F.lit("\n"), F.lit(" \\\\ ")))
+    return one
+
+
+def post_process(df: DataFrame, col: str) -> DataFrame:
+    """Rewrite ``col``: author blocks become their processed text, then the document-level fixes.
+
+    The author contents are an array column processed by staged
+    projections (wrap, four formula passes, reflow), then interleaved back
+    with the text between them.
+    """
+    df = df.withColumn("_pieces", F.split(F.col(col), _AUTHOR, -1)) \
+        .withColumn("_auth", F.transform(F.regexp_extract_all(F.col(col), F.lit(f"({_AUTHOR})"), 1),
+                                         lambda m: F.regexp_extract(m, r"(?s)^\\author\{(.*)\}$", 1)))
+    df = df.withColumn("_raw", F.col("_auth"))
+    df = df.withColumn("_auth", F.transform("_auth", wrap_bare_math))
+    for start, end in MATH_DELIMITERS:
+        df = df.withColumn("_auth", F.transform("_auth", _math_pass(f"(?s){start}.*?{end}")))
+    df = df.withColumn("_auth", F.transform(F.arrays_zip("_raw", "_auth"), lambda z: F.when(
+        z["_raw"] == "", F.lit("")).otherwise(reflow(z["_auth"]))))
+    joined = F.array_join(F.transform("_pieces", lambda p, i: F.concat(
+        p, F.coalesce(F.try_element_at("_auth", (i + 1).cast("int")), F.lit("")))), "")
+    return df.withColumn(col, _after_author(joined)).drop("_pieces", "_auth", "_raw")
+
+
 # -- element tables ------------------------------------------------------------------
 
 
@@ -228,10 +256,9 @@ def normalize_formulas(elements: DataFrame) -> DataFrame:
 
 def render_blocks(elements: DataFrame) -> DataFrame:
     """Headings, list items and figures rendered as Markdown blocks."""
-    rows = with_position(distinct_elements(elements)).where(
-        F.col("label").isin("title", "sec", "sub_sec", "list", "fig"))
-    md = render_element(F.col("label"), F.col("text"), F.col("position"))
-    return rows.select("image_id", "reading_order", "label", md.alias("markdown")).where(F.col("markdown").isNotNull())
+    rows = rendered_elements(elements).where(F.col("label").isin("title", "sec", "sub_sec", "list", "fig"))
+    return rows.select("image_id", "reading_order", "label", F.col("md").alias("markdown")) \
+        .where(F.col("markdown").isNotNull())
 
 
 def render_algorithms(elements: DataFrame) -> DataFrame:
@@ -239,18 +266,59 @@ def render_algorithms(elements: DataFrame) -> DataFrame:
     return rows.select("image_id", "reading_order", render_algorithm(strip(F.col("text"))).alias("markdown"))
 
 
+def _math_passes(df: DataFrame, col: str) -> DataFrame:
+    """Formula newline passes, one projection each, so every pass reads its input once."""
+    for start, end in MATH_DELIMITERS:
+        df = df.withColumn(col, _map_matches(F.col(col), f"(?s){start}.*?{end}",
+                                             lambda m: F.replace(m, F.lit("\n"), F.lit(" \\\\ "))))
+    return df
+
+
+def rendered_elements(elements: DataFrame) -> DataFrame:
+    """(image_id, position, md): every element's Markdown, null for skipped elements.
+
+    The text pipeline (math wrapping, four formula passes, reflow) is staged
+    as separate projections: each stage refers to its input several times,
+    and nesting them as one expression would copy every earlier stage into
+    each reference.
+    """
+    rows = with_position(distinct_elements(elements)).withColumn("_s", strip(F.col("text")))
+    label, s = F.col("label"), F.col("_s")
+    heading = label.isin("title", "sec", "sub_sec")
+    one_line = F.when(s.rlike(f"[{_CJK}]"), F.replace(s, F.lit("\n"), F.lit(""))) \
+        .otherwise(F.replace(s, F.lit("\n"), F.lit(" ")))
+    rows = rows.withColumn("_in", F.when(heading, one_line).otherwise(s))
+    rows = rows.withColumn("_t", wrap_bare_math(F.col("_in")))
+    rows = _math_passes(rows, "_t")
+    rows = rows.withColumn("_t", F.when(F.col("_in").isNull() | (F.col("_in") == ""), F.lit(""))
+                           .otherwise(reflow(F.col("_t"))))
+    rows = _math_passes(rows.withColumn("_f", s), "_f")
+    level = F.coalesce(*[F.when(label == k, F.lit(v)) for k, v in HEADING_LEVELS.items()], F.lit("#"))
+    block = F.col("_f").contains("$$") | F.col("_f").contains(r"\[")
+    formula = F.concat(F.when(block, F.col("_f")).otherwise(F.concat(F.lit("$$"), F.col("_f"), F.lit("$$"))),
+                       F.lit("\n\n"))
+    md = (F.when(F.col("text").isNull() | (s == ""), F.lit(None).cast("string"))
+          .when(heading, F.concat(level, F.lit(" "), F.col("_t"), F.lit("\n\n")))
+          .when(label == "list", render_list_item(s))
+          .when(label == "fig", render_figure(s, F.col("position")))
+          .when(label == "tab", render_table(s))
+          .when(label == "alg", render_algorithm(s))
+          .when(label == "formula", formula)
+          .when(~label.isin(*SPECIAL_LABELS), F.concat(F.col("_t"), F.lit("\n\n"))))
+    return rows.select("image_id", "position", "reading_order", "label", md.alias("md"))
+
+
 def page_markdown(elements: DataFrame) -> DataFrame:
     """(image_id, markdown): each page's elements rendered in reading order and post-processed.
 
     A page's elements are gathered into one ordered array, bounded by the
     page; pages spread over tasks by the shuffle on ``image_id``.
     """
-    rows = with_position(distinct_elements(elements))
-    rendered = rows.select("image_id", "position",
-                           render_element(F.col("label"), F.col("text"), F.col("position")).alias("md"))
+    rendered = rendered_elements(elements)
     per_page = rendered.groupBy("image_id").agg(
         F.array_sort(F.collect_list(F.struct("position", F.coalesce("md", F.lit("")).alias("md")))).alias("parts"))
-    return per_page.select("image_id", post_process(F.array_join(F.col("parts.md"), "")).alias("markdown"))
+    pages = per_page.select("image_id", F.array_join(F.col("parts.md"), "").alias("markdown"))
+    return post_process(pages, "markdown")
 
 
 #: Separator element placed between the pages of a document.
