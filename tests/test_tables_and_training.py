@@ -72,3 +72,21 @@ def test_ewm_matches_direct_sum(spark, odd_dir):
             num = sum(q ** (i - j) * v for j, v in present)
             den = sum(q ** (i - j) for j, _ in present)
             assert abs(got[(run, ep)] - num / den) < 1e-9
+
+
+def test_coco_document_written_in_fragments_parses(spark, small_dir, scratch):
+    import glob
+    import json
+    import os
+
+    from doctables.operators import datasets
+    t = Tables(spark, small_dir)
+    images, anns = jobs._coco(t)
+    cats = t.model_classes.where("model = 'structure' AND label <> 'no object'")
+    out = os.path.join(scratch, "coco")
+    datasets.write_coco(datasets.coco_fragments(images, anns, cats), out)
+    text = "\n".join(open(f, encoding="utf-8").read() for f in sorted(glob.glob(os.path.join(out, "part-*"))))
+    doc = json.loads(text)
+    assert len(doc["images"]) == images.count()
+    assert [a["id"] for a in doc["annotations"]] == list(range(anns.count()))
+    assert len(doc["categories"]) == cats.count()
