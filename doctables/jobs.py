@@ -329,16 +329,20 @@ def recognition_summary(spark: SparkSession, root: str) -> DataFrame:
 
 # -- training-set preparation ------------------------------------------------------
 
-def _manifest(t: Tables) -> DataFrame:
+def _manifest(t: Tables, parsed: DataFrame | None = None) -> DataFrame:
     from .operators import datasets
-    parsed = voc.parsed_voc(t.voc_annotations)
+    parsed = parsed if parsed is not None else voc.parsed_voc(t.voc_annotations)
     ok = parsed.where(F.col("p.ok")).select("stem", "split")
     return datasets.training_manifest(parsed.select("stem", "split"), ok, _registered(t))
 
 
 def _coco(t: Tables, split: str = "val"):
+    """COCO images and annotations; the annotation files are parsed once and stored for both indexes."""
     from .operators import datasets
-    return datasets.voc_to_coco(_manifest(t), _voc_objects(t), split)
+    from .session import materialize
+    parsed = materialize(voc.parsed_voc(t.voc_annotations))
+    objects = voc.read_voc_annotations(t.voc_annotations, t.model_classes, parsed)
+    return datasets.voc_to_coco(_manifest(t, parsed), objects, split)
 
 
 def _sized_objects(t: Tables) -> DataFrame:

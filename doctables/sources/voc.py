@@ -21,9 +21,12 @@ def voc_parse_failures(voc: DataFrame) -> DataFrame:
             .select("xml_path", "stem", "split", F.col("p.error").alias("error")))
 
 
-def voc_objects(voc: DataFrame) -> DataFrame:
-    """Every object of every well-formed file: (stem, split, obj_idx, name, int_name, has_box, box)."""
-    objs = (parsed_voc(voc).where(F.col("p.ok"))
+def voc_objects(voc: DataFrame, parsed: DataFrame | None = None) -> DataFrame:
+    """Every object of every well-formed file: (stem, split, obj_idx, name, int_name, has_box, box).
+
+    ``parsed`` may pass an already parsed (and stored) :func:`parsed_voc` result.
+    """
+    objs = ((parsed if parsed is not None else parsed_voc(voc)).where(F.col("p.ok"))
             .select("stem", "split", F.posexplode("p.objects").alias("obj_idx", "o")))
     name = strip(F.col("o.name"))
     return objs.select(
@@ -34,7 +37,8 @@ def voc_objects(voc: DataFrame) -> DataFrame:
         F.col("o.xmax").alias("x2"), F.col("o.ymax").alias("y2"))
 
 
-def read_voc_annotations(voc: DataFrame, model_classes: DataFrame) -> DataFrame:
+def read_voc_annotations(voc: DataFrame, model_classes: DataFrame,
+                         parsed: DataFrame | None = None) -> DataFrame:
     """(stem, split, obj_idx, class_idx, x1, y1, x2, y2) per annotated object.
 
     An integer name is the class index; any other name is looked up among the
@@ -45,7 +49,7 @@ def read_voc_annotations(voc: DataFrame, model_classes: DataFrame) -> DataFrame:
     labels = bounded_broadcast(model_classes.where(F.col("model") == "structure")
                                .select(F.col("label").alias("name"), F.col("class_idx").alias("_looked_up"))
                                .dropDuplicates(["name"]))
-    joined = voc_objects(voc).join(labels, "name", "left")
+    joined = voc_objects(voc, parsed).join(labels, "name", "left")
     return (joined.select("stem", "split", "obj_idx",
                           F.coalesce("int_name", "_looked_up").alias("class_idx"),
                           "has_box", "x1", "y1", "x2", "y2")
