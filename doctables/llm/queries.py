@@ -2,10 +2,23 @@
 
 from __future__ import annotations
 
+import os
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from doctables.catalog import read_table
-from doctables.llm import curriculum, exact_copies
+from doctables.llm import curriculum, exact_copies, sentence_pieces, sequence_files, token_counts
+from doctables.llm.batches import shared_folder
+
+BYTE_PIECES = "byte_bpe_50k.json"
+SENTENCE_PIECES = "piece_bpe_32k.model"
+
+
+def tokenizer_file(name: str) -> str:
+    """A file in the folder that the environment variable TOKENIZER_DIR names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
 def exact_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -16,3 +29,23 @@ def exact_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
 def source_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How many words of each document a mix of 1.5 times the corpus takes."""
     return curriculum.place_documents(read_table(spark, tables_dir, "documents"))
+
+
+def token_sequences(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """All documents as token sequences in Arrow files, and where the files have each document."""
+    files = sequence_files.write_sequences(
+        read_table(spark, tables_dir, "documents"), f"{shared_folder(spark)}/sequences-{uuid.uuid4().hex}", tokenizer_file(BYTE_PIECES))
+    return sequence_files.read_documents(files)
+
+
+def document_token_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Tokens of each document, and whether it exceeds a context of 1,024."""
+    counts = token_counts.count_tokens(read_table(spark, tables_dir, "documents"), tokenizer_file(BYTE_PIECES))
+    return counts.withColumn("over_limit", F.col("n_tokens") > 1024)
+
+
+def sentence_piece_round_trip(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Digests of each document's SentencePiece ids and of the text they decode to."""
+    encoded = sentence_pieces.encode_documents(read_table(spark, tables_dir, "documents"), tokenizer_file(SENTENCE_PIECES))
+    return encoded.select("doc_id", F.size("ids").cast("long").alias("n_tokens"), "ids_sha256",
+                          F.sha2("decoded", 256).alias("decoded_sha256"))
