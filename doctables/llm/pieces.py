@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import os
 import re
+from collections import Counter
 from collections.abc import Iterable
 from functools import lru_cache
 from itertools import chain
@@ -21,7 +22,7 @@ _OTHER_SPACE = re.compile(r"(?<![\w!-~]) ")
 _SPACED_WORD = re.compile(r" \S+")
 _MARKED = re.compile("▁+[^▁]*")
 #: Words that the tokenizers library gets as one text.
-_TOGETHER = 500
+_TOGETHER = 2000
 
 
 def _raw(ids: list[int]) -> bytes:
@@ -100,15 +101,30 @@ def vocabulary(path: str) -> JsonPieces | MarkedPieces:
 class PartTable:
     """Ids of distinct parts: each is encoded once while the table, of bounded size, holds it."""
 
-    def __init__(self, path: str, most: int = 300_000):
+    def __init__(self, path: str, most: int):
         self.vocabulary, self.most, self.known = vocabulary(path), most, {}
 
-    def ids(self, texts: Iterable[str]) -> list[bytes]:
-        """Token ids of each text as little-endian unsigned 32-bit integers, without begin or end ids."""
+    def _parts(self, texts: Iterable[str]) -> list[list[str]]:
+        """The parts of each text, all of them in the table."""
         parts = [self.vocabulary.cut(t) for t in texts]
-        new = set(chain.from_iterable(parts))
+        found = set(chain.from_iterable(parts))
+        new = found.difference(self.known)
         if len(self.known) + len(new) > self.most:
-            self.known = {}
-        new = list(new.difference(self.known))
+            self.known, new = {}, found
+        new = list(new)
         self.known.update(zip(new, self.vocabulary.encode(new), strict=True))
-        return [b"".join(map(self.known.__getitem__, p)) for p in parts]
+        return parts
+
+    def ids(self, texts: Iterable[str]) -> list[bytes]:
+        """Token ids of each text as little-endian unsigned 32-bit integers, without begin or end ids."""
+        return [b"".join(map(self.known.__getitem__, parts)) for parts in self._parts(texts)]
+
+    def counts(self, texts: Iterable[str]) -> list[int]:
+        """Number of tokens of each text: pieces of each distinct part, times its frequency in the text."""
+        return [sum([n * len(self.known[part]) for part, n in Counter(parts).items()]) // 4 for parts in self._parts(texts)]
+
+
+@lru_cache(maxsize=1)
+def part_table(path: str, most: int = 1_000_000) -> PartTable:
+    """The table of this Python worker, which later tasks go on filling; a million parts take about 200 MB."""
+    return PartTable(path, most)

@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 
 from doctables.llm.batches import portions
 from doctables.llm.frames import numbered
-from doctables.llm.pieces import PartTable, vocabulary
+from doctables.llm.pieces import part_table
 from doctables.session import materialize
 
 #: Sequences in a record batch.
@@ -73,8 +73,8 @@ def write_sequences(docs: DataFrame, folder: str, tokenizer: str, *, text: str =
     rows = frame.select(F.col(at[identifier]).cast("long").alias("id"), F.coalesce(at[text], F.lit("")).alias("text"))
 
     def write(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        part, table = TaskContext.get().partitionId(), PartTable(tokenizer)
-        kind = np.uint16 if max(end_id, vocabulary(tokenizer).size - 1) < 1 << 16 else np.uint32
+        part, table = TaskContext.get().partitionId(), part_table(tokenizer)
+        kind = np.uint16 if max(end_id, table.vocabulary.size - 1) < 1 << 16 else np.uint32
         end = np.array([end_id], "<u4").tobytes()
         pieces, identifiers, sizes, files = [], [], [], 0
 
