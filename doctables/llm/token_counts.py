@@ -1,20 +1,14 @@
 """Token counts of documents without their token ids.
 
-A counting pass finds the distinct pre-tokens of the corpus.  Each is given
-to the tokenizer once, for its number of pieces.  A document's count is the
-sum of pieces over its pre-tokens, each times its frequency in the document.
-
-Few pre-tokens make up most text.  Those, a fixed number, are sent to every
-worker, which adds them up where the document is read; only the rare rest is
-shuffled to be joined with its piece counts.
+Each Python worker keeps a table with the number of pieces of every distinct
+pre-token it has met, each of which goes to the tokenizer once.  A document's
+count is the sum of pieces over its pre-tokens, each times its frequency in
+the document.  Documents stay where they are read: nothing is shuffled.
 """
 
 from __future__ import annotations
 
-import zlib
-from collections import Counter
 from collections.abc import Iterable, Iterator
-from itertools import chain
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -22,68 +16,23 @@ from pyspark.sql import functions as F
 
 from doctables.llm.batches import portions
 from doctables.llm.frames import numbered
-from doctables.llm.pieces import vocabulary
-from doctables.session import materialize
-
-#: Frequent pre-tokens that every worker gets: a few MB.
-FREQUENT = 200_000
-
-
-def pre_token_pieces(texts: DataFrame, tokenizer: str) -> DataFrame:
-    """Distinct pre-tokens of the column ``text``, with their frequency and number of pieces."""
-    def frequencies(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for _, rows in portions(batches, "text"):
-            found = Counter(chain.from_iterable(map(vocabulary(tokenizer).cut, rows)))
-            yield pa.record_batch({"part": pa.array(found.keys(), pa.string()), "n": pa.array(found.values(), pa.int64())})
+from doctables.llm.pieces import part_table
 
-    def pieces(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            sizes = [len(ids) // 4 for ids in vocabulary(tokenizer).encode(batch.column("part").to_pylist())]
-            yield batch.append_column("pieces", pa.array(sizes, pa.int64()))
 
-    found = texts.select("text").mapInArrow(frequencies, "part string, n long").groupBy("part").agg(F.sum("n").alias("n"))
-    return found.mapInArrow(pieces, "part string, n long, pieces long")
-
-
-def count_tokens(docs: DataFrame, tokenizer: str, *, text: str = "text", identifier: str = "doc_id",
-                 frequent: int = FREQUENT) -> DataFrame:
+def count_tokens(docs: DataFrame, tokenizer: str, *, text: str = "text", identifier: str = "doc_id") -> DataFrame:
     """One row per row of ``docs``: its identifier, ``n_bytes`` (UTF-8) and ``n_tokens``.
 
     Counts hold no begin, end or other added tokens.  A null or empty text
-    has none.  Repeated rows are counted alike; an empty table gives an empty
-    result.
+    has none.  Each row stands alone, so repeated rows, null identifiers and
+    empty tables need no care.
     """
     frame, at = numbered(docs)
-    rows = frame.select(F.col(at[identifier]).alias("id"), F.coalesce(at[text], F.lit("")).alias("text"))
-    table = materialize(pre_token_pieces(rows, tokenizer))
-    top = table.orderBy(F.desc("n"), "part").limit(frequent).select("part", "pieces").toArrow()
-    known = docs.sparkSession.sparkContext.broadcast(dict(zip(top["part"].to_pylist(), top["pieces"].to_pylist(), strict=True)))
-
-    id_type = rows.schema["id"].dataType.simpleString()
+    rows = frame.select(F.col(at[identifier]).alias("id"), F.col(at[text]).alias("text"))
 
-    def sums(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """A row with the frequent part of each document, and one for each of its rare pre-tokens."""
-        counts = known.value
+    def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch, texts in portions(batches, "text"):
-            owner, parts, numbers = [], [], []
-            for i, t in enumerate(texts):
-                own, sure = Counter(vocabulary(tokenizer).cut(t)), 0
-                for part, n in own.items():
-                    if (size := counts.get(part)) is not None:
-                        sure += n * size
-                    else:
-                        owner.append(i), parts.append(part), numbers.append(n)
-                owner.append(i), parts.append(None), numbers.append(sure)
-            size = [len(t.encode()) for t in texts]
-            check = [zlib.crc32(t.encode()) for t in texts]
-            rows = pa.table({"id": batch.column("id"), "n_bytes": pa.array(size, pa.int64()), "check": pa.array(check, pa.int64())})
-            rows = rows.take(pa.array(owner, pa.int64())).append_column("part", pa.array(parts, pa.string())).append_column("n", pa.array(numbers, pa.int64()))
-            yield from rows.to_batches()
+            yield pa.record_batch({"id": batch.column("id"), "n_bytes": pa.array([len(t.encode()) for t in texts], pa.int64()),
+                                   "n_tokens": pa.array(part_table(tokenizer).counts(texts), pa.int64())})
 
-    parts = rows.mapInArrow(sums, f"id {id_type}, n_bytes long, check long, part string, n long")
-    parts = parts.join(table.select("part", "pieces"), "part", "left")
-    # Rows with the same identifier and text meet in one sum: they share it, and each gets its own row again.
-    totals = parts.groupBy("id", "n_bytes", "check").agg(
-        F.sum(F.col("n") * F.coalesce("pieces", F.lit(1))).alias("total"), F.count_if(F.col("part").isNull()).alias("rows"))
-    return totals.withColumn("row", F.explode(F.sequence(F.lit(1), F.col("rows").cast("int")))).select(
-        F.col("id").alias(identifier), "n_bytes", (F.col("total") / F.col("rows")).cast("long").alias("n_tokens"))
+    counts = rows.mapInArrow(count, f"id {rows.schema['id'].dataType.simpleString()}, n_bytes long, n_tokens long")
+    return counts.withColumnRenamed("id", identifier)
