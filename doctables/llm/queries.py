@@ -9,7 +9,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from doctables.catalog import read_table
-from doctables.llm import curriculum, exact_copies, sentence_pieces, sequence_files, token_counts
+from doctables.llm import (curriculum, exact_copies, line_quality, line_windows, near_copies, sentence_pieces, sequence_files,
+                           token_counts)
 from doctables.llm.batches import shared_folder
 
 BYTE_PIECES = "byte_bpe_50k.json"
@@ -49,3 +50,20 @@ def sentence_piece_round_trip(spark: SparkSession, tables_dir: str) -> DataFrame
     encoded = sentence_pieces.encode_documents(read_table(spark, tables_dir, "documents"), tokenizer_file(SENTENCE_PIECES))
     return encoded.select("doc_id", F.size("ids").cast("long").alias("n_tokens"), "ids_sha256",
                           F.sha2("decoded", 256).alias("decoded_sha256"))
+
+
+def near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Groups of documents that share three quarters of their five-word shingles."""
+    return near_copies.near_copy_components(read_table(spark, tables_dir, "documents"))
+
+
+def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Documents without the passages of three lines or more that an earlier one has."""
+    return line_windows.remove_repeated_lines(read_table(spark, tables_dir, "documents"))
+
+
+def quality_rules(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Which documents are mostly content, with the counts behind the basic rules."""
+    docs = read_table(spark, tables_dir, "documents").select("doc_id", "text")
+    field = line_quality.train_line_labels(docs, read_table(spark, tables_dir, "labels"))
+    return line_quality.judge_documents(docs, field)
