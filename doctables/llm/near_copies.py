@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from doctables.llm.batches import portions
 from doctables.llm.components import connected_components
-from doctables.llm.frames import numbered
+from doctables.llm.frames import numbered, restored
 from doctables.llm.words import mixed, shingle_sets
 from doctables.session import materialize
 
@@ -109,10 +109,10 @@ def _dealt(members: DataFrame, group: str) -> DataFrame:
         F.concat_ws(" ", F.least("part", "other"), F.greatest("part", "other")))).drop("members", "parts", "part", "other")
 
 
-def _components(docs: DataFrame, text: str, identifier: str, percent: int, length: int, trees: int, depth: int) -> tuple[DataFrame, dict[str, str]]:
-    """The shingle-set code of each row of ``docs`` and the smallest identifier of its component."""
+def _components(docs: DataFrame, text: str, identifier: str, percent: int, length: int, trees: int, depth: int) -> DataFrame:
+    """For each row of ``docs``: ``id``, ``same`` (a hash of its text), ``size`` of its set and ``component_id``."""
     frame, at = numbered(docs)
-    rows = frame.select(F.col(at[identifier]).alias("id"), F.col(at[text]).alias("text"))
+    rows = frame.select(F.col(at[identifier]).alias("id"), F.col(at[text]).alias("text"), F.xxhash64(at[text]).alias("same"))
     kind = rows.schema["id"].dataType.simpleString()
 
     def sketch(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -123,7 +123,7 @@ def _components(docs: DataFrame, text: str, identifier: str, percent: int, lengt
             sketches = np.zeros((len(texts), SKETCH), np.uint16)
             if len(codes):
                 sketches[size > 0] = _sketches(codes, first)
-            yield pa.record_batch({"id": batch.column("id"), "size": pa.array(size, pa.int64()),
+            yield pa.record_batch({"id": batch.column("id"), "same": batch.column("same"), "size": pa.array(size, pa.int64()),
                                    "code": (total[first[1:]] - total[first[:-1]]).view(np.int64),
                                    "sketch": pa.array([s.tobytes() for s in sketches], pa.binary())})
 
@@ -149,7 +149,7 @@ def _components(docs: DataFrame, text: str, identifier: str, percent: int, lengt
         sets = [np.frombuffer(s, np.uint64) for s in group["shingles"].to_pylist()]
         return _links(group["code"], _roots(len(sets), _alike_sets(sets, percent)))
 
-    sketched = materialize(rows.mapInArrow(sketch, f"id {kind}, size long, code long, sketch binary"))
+    sketched = materialize(rows.mapInArrow(sketch, f"id {kind}, same long, size long, code long, sketch binary"))
     sets = sketched.where("size > 0").groupBy("code").agg(F.min("id").alias("id"), F.min("sketch").alias("sketch"))
     sets = materialize(sets)
 
@@ -166,7 +166,8 @@ def _components(docs: DataFrame, text: str, identifier: str, percent: int, lengt
     smallest = linked.join(sets.select("code", "id"), "code").groupBy("root").agg(F.min("id").alias("component_id"))
     linked = linked.join(smallest, "root").select("code", "component_id")
     named = sets.select("code", "id").join(linked, "code", "left").select("code", F.coalesce("component_id", "id").alias("component_id"))
-    return sketched.select("id", "size", "code"), named
+    rows = sketched.select("id", "same", "size", F.when(F.col("size") > 0, F.col("code")).alias("code")).join(named, "code", "left")
+    return rows.withColumn("component_id", F.when(F.col("size") > 0, F.col("component_id")).otherwise(F.col("id")))
 
 
 def near_copy_components(docs: DataFrame, *, text: str = "text", identifier: str = "doc_id", percent: int = 75,
@@ -180,9 +181,23 @@ def near_copy_components(docs: DataFrame, *, text: str = "text", identifier: str
     too, are linked with nothing.  Repeated rows share their result.  A row
     with a null identifier is kept only if all it is linked with have none.
     """
-    rows, named = _components(docs, text, identifier, percent, length, trees, depth)
-    rows = rows.withColumn("key", F.when(F.col("size") > 0, F.col("code")))
-    out = rows.join(named.withColumnRenamed("code", "key"), "key", "left").withColumn(
-        "component_id", F.when(F.col("size") > 0, F.col("component_id")).otherwise(F.col("id")))
-    return out.select(F.col("id").alias(identifier), F.col("size").alias("n_shingles"), "component_id",
-                      F.col("id").eqNullSafe(F.col("component_id")).alias("kept"))
+    rows = _components(docs, text, identifier, percent, length, trees, depth)
+    return rows.select(F.col("id").alias(identifier), F.col("size").alias("n_shingles"), "component_id",
+                       F.col("id").eqNullSafe(F.col("component_id")).alias("kept"))
+
+
+def drop_near_copies(docs: DataFrame, *, text: str = "text", identifier: str = "doc_id", percent: int = 75,
+                     length: int = 5, trees: int = 16, depth: int = 2) -> DataFrame:
+    """The rows of ``docs`` without those linked, directly or not, to a row with a smaller identifier.
+
+    All columns stay.  Of linked rows that share the smallest identifier, the
+    text decides.  Texts without a word stay.
+    """
+    rows = _components(docs, text, identifier, percent, length, trees, depth).where("size > 0")
+    place = F.struct("id", "same")
+    first = rows.groupBy("component_id").agg(F.min(place).alias("first"), F.count("*").alias("n")).where("n > 1")
+    gone = rows.alias("r").join(first.alias("f"), F.col("r.component_id").eqNullSafe(F.col("f.component_id"))).where(
+        ~F.struct("r.id", "r.same").eqNullSafe(F.col("f.first"))).select("r.id", "r.same").distinct()
+    frame, at = numbered(docs)
+    kept = frame.join(gone, F.col(at[identifier]).eqNullSafe(F.col("id")) & (F.xxhash64(at[text]) == F.col("same")), "left_anti")
+    return restored(kept, docs)

@@ -9,8 +9,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from doctables.catalog import read_table
-from doctables.llm import (curriculum, exact_copies, line_quality, line_windows, near_copies, sentence_pieces, sequence_files,
-                           token_counts)
+from doctables.llm import (curriculum, exact_copies, interpolated_lm, line_quality, line_windows, near_copies, secret_tags,
+                           sentence_pieces, sequence_files, token_counts)
 from doctables.llm.batches import shared_folder
 
 BYTE_PIECES = "byte_bpe_50k.json"
@@ -67,3 +67,19 @@ def quality_rules(spark: SparkSession, tables_dir: str) -> DataFrame:
     docs = read_table(spark, tables_dir, "documents").select("doc_id", "text")
     field = line_quality.train_line_labels(docs, read_table(spark, tables_dir, "labels"))
     return line_quality.judge_documents(docs, field)
+
+
+def secret_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Secrets of each document: counts by pattern, a digest of the pattern matches, and all spans."""
+    docs = read_table(spark, tables_dir, "documents")
+    found = secret_tags.find_secrets(docs, secret_tags.train_secret_tags(docs))
+    count = lambda kind: F.size(F.filter("secrets", lambda s: s.kind == kind)).cast("long").alias(f"n_{kind}")
+    joined = lambda spans: F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s.kind, s.start, s.end)), ",")
+    return found.select("doc_id", count("assign"), count("access"), count("hex"),
+                        F.sha2(joined(F.filter("secrets", lambda s: s.kind != "tagged")), 256).alias("base_sha256"),
+                        joined("secrets").alias("spans"))
+
+
+def language_model_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Chances of all documents under models of single words and of word pairs."""
+    return interpolated_lm.score_documents(read_table(spark, tables_dir, "documents"))
