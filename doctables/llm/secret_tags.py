@@ -82,7 +82,7 @@ class OddWords:
         count, total = np.bincount(self.text, minlength=len(texts)), np.diff(words.first)
         word = lambda i, t: data[words.start[i]:words.end[i]].tobytes().decode() if i >= words.first[t] else ""
         self.features = np.array([_features(word(i, t), word(i - 1, t), word(i - 2, t), count[t], total[t])
-                                  for i, t in zip(odd.tolist(), self.text.tolist())], float).reshape(len(odd), -1)
+                                  for i, t in zip(odd.tolist(), self.text.tolist())], float).reshape(-1, len(_features("0", "", "", 0, 1)))
 
 
 def train_secret_tags(docs: DataFrame, *, text: str = "text") -> crf.Chain | None:
