@@ -88,9 +88,10 @@ class OddWords:
 def train_secret_tags(docs: DataFrame, *, text: str = "text") -> crf.Chain | None:
     """A field with the labels 0, outside, 1, begin, and 2, inside; none if the patterns find nothing in ``docs``."""
     frame, at = numbered(docs)
-    rows = frame.select(F.col(at[text]).alias("text")).where(F.length("text") > 0).withColumn("likely", F.col("text").rlike(_LIKELY))
-    order = F.xxhash64("text")
-    some = rows.where("likely").orderBy(order).limit(TRAINING_TEXTS).union(rows.where("not likely").orderBy(order).limit(TRAINING_TEXTS))
+    rows = frame.select(F.col(at[text]).alias("text"), F.xxhash64(at[text]).alias("hash")).where(F.length("text") > 0)
+    found = rows.select("hash", F.col("text").rlike(_LIKELY).alias("likely"))
+    few = [found.where(F.col("likely") == kind).orderBy("hash").limit(TRAINING_TEXTS).select("hash") for kind in (True, False)]
+    some = rows.join(F.broadcast(few[0].union(few[1]).distinct()), "hash").dropDuplicates(["hash"])
 
     def label(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for _, texts in portions(batches, "text", 1 << 20):
