@@ -14,18 +14,22 @@ from doctables.session import checkpoint_dir
 PORTION = 1 << 22
 
 
+def runs(texts: list[str], most: int = PORTION) -> Iterator[slice]:
+    """Cut a list of texts into runs with about ``most`` characters each."""
+    first = size = 0
+    for i, t in enumerate(texts, 1):
+        size += len(t)
+        if size >= most or i == len(texts):
+            yield slice(first, i)
+            first, size = i, 0
+
+
 def portions(batches: Iterable[pa.RecordBatch], text: str, most: int = PORTION) -> Iterator[tuple[pa.RecordBatch, list[str]]]:
     """Cut batches into runs of whole rows with about ``most`` characters; null texts become empty."""
     for batch in batches:
         texts = [t or "" for t in batch.column(text).to_pylist()]
-        first = size = 0
-        for i, t in enumerate(texts):
-            size += len(t)
-            if size >= most:
-                yield batch.slice(first, i + 1 - first), texts[first:i + 1]
-                first, size = i + 1, 0
-        if first < len(texts):
-            yield batch.slice(first), texts[first:]
+        for run in runs(texts, most):
+            yield batch.slice(run.start, run.stop - run.start), texts[run]
 
 
 def shared_folder(spark: SparkSession) -> str:

@@ -21,6 +21,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from doctables.llm.batches import runs
 from doctables.llm.frames import numbered
 from doctables.llm.words import mixed, owners, read_words
 from doctables.session import materialize
@@ -41,14 +42,27 @@ def _unpack(raw: bytes) -> np.ndarray:
     return np.ascontiguousarray(np.frombuffer(raw, np.uint8).reshape(8, -1).T).view(np.uint64).ravel()
 
 
-def _tokens(texts: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def _tokens(texts: list[str]) -> tuple[np.ndarray, ...]:
     """Codes of all words with an end behind each text, codes of the pairs they form with the token before, and their texts."""
-    words = read_words(texts, fold_case=True)
-    tokens = np.full(len(words.code) + len(texts), _END)
-    tokens[np.arange(len(words.code)) + owners(words.first)] = words.code
-    before = np.append(_END, tokens[:-1])
-    text = owners(words.first + np.arange(len(words.first)))
-    return tokens, mixed(before * np.uint64(0x9E3779B97F4A7C15) + tokens), text
+    found = []
+    for run in runs(texts, 1 << 20):
+        words = read_words(texts[run], fold_case=True)
+        tokens = np.full(len(words.code) + run.stop - run.start, _END)
+        tokens[np.arange(len(words.code)) + owners(words.first)] = words.code
+        before = np.append(_END, tokens[:-1])
+        text = owners(words.first + np.arange(len(words.first))) + run.start
+        found.append((tokens, mixed(before * np.uint64(0x9E3779B97F4A7C15) + tokens), text))
+    return tuple(map(np.concatenate, zip(*found)))
+
+
+def _distinct(codes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Distinct codes in order, and each code's place among them; leaner than numpy's own."""
+    order = np.argsort(codes)
+    codes = codes[order]
+    new = np.append(True, codes[1:] != codes[:-1])
+    place = np.empty(len(codes), np.int32)
+    place[order] = np.cumsum(new, dtype=np.int32) - 1
+    return codes[new], place
 
 
 def _evidence(first: np.ndarray, pair: np.ndarray, word: np.ndarray) -> np.ndarray:
@@ -100,17 +114,14 @@ def score_documents(docs: DataFrame, *, text: str = "text", identifier: str = "d
     rows = rows.withColumns({"fold": F.coalesce(F.crc32(F.col("id").cast("string")) % folds, F.lit(-1)).cast("int"),
                              "block": F.pmod(F.xxhash64("id", "text"), F.lit(blocks)).cast("int")})
 
-    def distinct(block: pa.Table) -> tuple:
-        """Tokens of a block, their texts, folds and documents, and distinct words and pairs with each one's place in them."""
-        tokens, pairs, owner = _tokens(block["text"].to_pylist())
-        return owner, block["fold"].to_numpy(), [np.unique(x, return_inverse=True) for x in (tokens, pairs)]
-
     def ask(block: pa.Table) -> pa.Table:
-        owner, fold, found = distinct(block)
-        fold, out = fold[owner], []
-        for pairs, (codes, place) in enumerate(found):
-            kept = np.bincount(place, (fold != held_out) & (fold != deleted), len(codes))
-            trial = np.bincount(place, fold == deleted, len(codes))
+        """A block's distinct words and pairs with their own counts, a row for each range of codes."""
+        *found, owner = _tokens(block["text"].to_pylist())
+        fold, out = block["fold"].to_numpy()[owner], []
+        for pairs in (1, 0):
+            codes, place = _distinct(found.pop())
+            kept = np.bincount(place[(fold != held_out) & (fold != deleted)], minlength=len(codes))
+            trial = np.bincount(place[fold == deleted], minlength=len(codes))
             cuts = np.searchsorted((codes >> np.uint64(32)) * np.uint64(blocks) >> np.uint64(32), np.arange(blocks + 1))
             out += [{"block": block["block"][0].as_py(), "pairs": pairs, "range": r, "codes": _pack(codes[a:b]),
                      "kept": _pack(kept[a:b]), "trial": _pack(trial[a:b])} for r, (a, b) in enumerate(zip(cuts, cuts[1:])) if a < b]
@@ -135,29 +146,32 @@ def score_documents(docs: DataFrame, *, text: str = "text", identifier: str = "d
 
     def weigh(block: pa.Table, answers: pa.Table) -> pa.Table:
         """What each text of a block says of the model, short of the weights and the size of the corpus."""
-        owner, fold, found = distinct(block)
-        counts, new = [], [0, 0]
-        for pairs, (_, place) in enumerate(found):
-            own = answers.filter(pa.compute.equal(answers["pairs"], pairs)).sort_by("range")
-            kept, trial = (np.concatenate([_unpack(raw) for raw in own[c].to_pylist()])[place].astype(np.int64) for c in ("kept", "trial"))
-            counts.append((kept, kept + trial))
-            if not pairs:
-                new = [pa.compute.sum(own[c]).as_py() for c in ("new", "new_kept")]
-        end = np.flatnonzero(np.append(True, owner[1:] != owner[:-1]))  # first token of each text
-        last = np.append(end[1:], len(owner)) - 1
-        evidence = []
-        for word, pair in zip(*counts):
-            before = np.append(word[last[0]], word[:-1])  # behind an end comes a start
-            evidence.append(_evidence(before, pair, word))
-        word, texts = counts[0][1], len(fold)
-        spans = list(zip(end, last + 1))
+        *found, owner = _tokens(block["text"].to_pylist())
+        fold, texts = block["fold"].to_numpy(), block.num_rows
+        rows, counts = answers.select(["pairs", "range"]).to_pylist(), {}
+        order = sorted(range(len(rows)), key=lambda i: rows[i]["range"])
+        for pairs in (1, 0):
+            place, own = _distinct(found.pop())[1], [i for i in order if rows[i]["pairs"] == pairs]
+            kept, trial = (np.concatenate([_unpack(answers[c][i].as_py()) for i in own]).astype(np.int64) for c in ("kept", "trial"))
+            counts[pairs] = kept, kept + trial, place
+        new = [sum(answers[c][i].as_py() for i in own) for c in ("new", "new_kept")]
+
+        def evidence(first: int, stop: int, trained: int) -> bytes:
+            """That of the tokens of one text, from counts of the kept documents (0) or of all learned ones (1)."""
+            (word, at), (pair, pair_at) = ((counts[k][trained], counts[k][2][first:stop]) for k in (0, 1))
+            before = np.append(counts[0][2][-1], at[:-1])  # behind an end, like the block's last token, comes a start
+            return _evidence(word[before], pair[pair_at], word[at]).tobytes()
+
+        end = np.searchsorted(owner, np.arange(texts + 1)).tolist()
+        spans = list(zip(end, end[1:]))
+        word = counts[0][1][counts[0][2]]
         once = np.arange(texts) == 0
         return pa.table({
             "id": block["id"], "held_out": pa.array(fold == held_out), "learned": pa.array(fold != held_out), "kept": pa.array((fold != held_out) & (fold != deleted)),
             "n_tokens": pa.array(np.bincount(owner, minlength=texts), pa.int64()), "n_known": pa.array(np.bincount(owner, word > 0, texts).astype(np.int64)),
             "log_counts": pa.array(np.bincount(owner, np.log10(word + 1.0), texts)),
-            "evidence": pa.array([evidence[1][a:b].tobytes() for a, b in spans], pa.binary()),
-            "trial": pa.array([evidence[0][a:b].tobytes() if f == deleted else b"" for (a, b), f in zip(spans, fold)], pa.binary()),
+            "evidence": pa.array([evidence(a, b, 1) for a, b in spans], pa.binary()),
+            "trial": pa.array([evidence(a, b, 0) if f == deleted else b"" for (a, b), f in zip(spans, fold)], pa.binary()),
             "new": pa.array(once * new[0], pa.int64()), "new_kept": pa.array(once * new[1], pa.int64())})
 
     question = pa.schema([("block", pa.int32()), ("pairs", pa.int32()), ("range", pa.int32()), ("codes", pa.binary()), ("kept", pa.binary()), ("trial", pa.binary())])
