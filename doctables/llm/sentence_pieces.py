@@ -33,7 +33,7 @@ def encode_documents(docs: DataFrame, model: str, *, text: str = "text", identif
     rows = frame.select(F.col(at[identifier]).alias("id"), F.col(at[text]).alias("text"))
 
     def encode(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        table = part_table(model)
+        table = part_table(model, 250_000)
         processor = table.vocabulary.processor
         first, last = (np.array([i] * on, "<u4").tobytes() for i, on in ((processor.bos_id(), begin), (processor.eos_id(), end)))
         for batch, texts in portions(batches, "text", 1 << 21):
