@@ -27,7 +27,7 @@ from doctables.llm.words import mixed, owners, read_words
 from doctables.session import materialize
 
 #: Characters in a block of documents, about.
-BLOCK = 12_000_000
+BLOCK = 8_000_000
 _END = np.uint64(0x5851F42D4C957F2D)
 #: A pair's evidence in 16 bits: 4 for the frequency of its first word, 12 for a logarithm in steps of 1/48 octave.
 _STEPS, _LOWEST, _LEVELS = 48, -80, 4096
@@ -115,7 +115,7 @@ def score_documents(docs: DataFrame, *, text: str = "text", identifier: str = "d
                              "block": F.pmod(F.xxhash64("id", "text"), F.lit(blocks)).cast("int")})
 
     def ask(block: pa.Table) -> pa.Table:
-        """A block's distinct words and pairs with their own counts, a row for each range of codes."""
+        """A block's distinct words and pairs with their own counts, a row for each range of codes; codes as steps, which are short."""
         *found, owner = _tokens(block["text"].to_pylist())
         fold, out = block["fold"].to_numpy()[owner], []
         for pairs in (1, 0):
@@ -123,13 +123,14 @@ def score_documents(docs: DataFrame, *, text: str = "text", identifier: str = "d
             kept = np.bincount(place[(fold != held_out) & (fold != deleted)], minlength=len(codes))
             trial = np.bincount(place[fold == deleted], minlength=len(codes))
             cuts = np.searchsorted((codes >> np.uint64(32)) * np.uint64(blocks) >> np.uint64(32), np.arange(blocks + 1))
-            out += [{"block": block["block"][0].as_py(), "pairs": pairs, "range": r, "codes": _pack(codes[a:b]),
+            out += [{"block": block["block"][0].as_py(), "pairs": pairs, "range": r, "codes": _pack(np.diff(codes[a:b], prepend=np.uint64(0))),
                      "kept": _pack(kept[a:b]), "trial": _pack(trial[a:b])} for r, (a, b) in enumerate(zip(cuts, cuts[1:])) if a < b]
         return pa.Table.from_pylist(out, question)
 
     def answer(asked: pa.Table) -> pa.Table:
         """Corpus counts for each block; ``new`` and ``new_kept`` count each learned entry for one block only."""
         parts = [[_unpack(raw) for raw in asked[c].to_pylist()] for c in ("codes", "kept", "trial")]
+        parts[0] = [np.cumsum(steps, dtype=np.uint64) for steps in parts[0]]
         sizes = np.cumsum([0, *map(len, parts[0])])
         codes, kept, trial = map(np.concatenate, parts)
         _, first, place = np.unique(codes, return_index=True, return_inverse=True)
