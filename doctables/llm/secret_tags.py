@@ -33,7 +33,7 @@ _ACCESS = re.compile(r"AKIA[A-Z0-9]{14,}")
 _HEX = re.compile(r"[0-9a-f]{16,}")
 _LIKELY = r"(?i:password|passwd|secret|token|api_?key)[\"']?\x20*[:=]|AKIA[A-Z0-9]{14}"
 KINDS = ("assign", "access", "hex", "tagged")
-_VALUE = re.compile(r"""(?:.*[=:]["']?)?([^"'=:]{6,}?)["'.,;:!?)]*""", re.DOTALL)
+_VALUE = re.compile(r"""(?:.*[=:])?["'(]*([^"'=:]{6,}?)["'.,;:!?)]*""", re.DOTALL)
 
 Span = tuple[int, int, int]  # start, number of its kind, end
 
@@ -53,14 +53,14 @@ def pattern_spans(text: str) -> tuple[list[Span], list[tuple[int, int]]]:
     return spans, values
 
 
-def _features(word: str, before: str, name: str, odd: int, words: int) -> list[float]:
+def _features(word: str, before: str, odd: int, words: int) -> list[float]:
+    """Names such as "password" are left to the patterns, so that the field learns what else marks a secret."""
     n = len(word)
     digits, upper, lower = (sum(map(kind, word)) for kind in (str.isdigit, str.isupper, str.islower))
     turns = sum([a.isdigit() != b.isdigit() for a, b in zip(word, word[1:])])
-    named = any(x in name.lower() for x in _NAMES)
     return [1.0, min(n, 60) / 20, digits / n, upper / n, lower / n, (n - digits - upper - lower) / n, turns / n,
             n >= 12, digits > 0 < upper + lower, digits == n, "=" in word, "@" in word or "/" in word or "." in word[:-1],
-            any(x in word.lower() for x in _NAMES), before[-1:] in ("=", ":"), named, word.startswith("AKIA"),
+            before[-1:] in ("=", ":"),
             np.log1p(odd), odd / words]
 
 
@@ -81,8 +81,8 @@ class OddWords:
         self.first = np.append(np.flatnonzero(new), len(odd))
         count, total = np.bincount(self.text, minlength=len(texts)), np.diff(words.first)
         word = lambda i, t: data[words.start[i]:words.end[i]].tobytes().decode() if i >= words.first[t] else ""
-        self.features = np.array([_features(word(i, t), word(i - 1, t), word(i - 2, t), count[t], total[t])
-                                  for i, t in zip(odd.tolist(), self.text.tolist())], float).reshape(-1, len(_features("0", "", "", 0, 1)))
+        self.features = np.array([_features(word(i, t), word(i - 1, t), count[t], total[t])
+                                  for i, t in zip(odd.tolist(), self.text.tolist())], float).reshape(-1, len(_features("0", "", 0, 1)))
 
 
 def train_secret_tags(docs: DataFrame, *, text: str = "text") -> crf.Chain | None:
