@@ -16,6 +16,8 @@ def min_cost_assignment(cost: np.ndarray) -> list[tuple[int, int]]:
     cost = np.asarray(cost, dtype=float)
     if cost.size == 0:
         return []
+    if not np.isfinite(cost).all():
+        raise ValueError("a matching needs finite costs")
     transposed = cost.shape[0] > cost.shape[1]
     c = cost.T if transposed else cost
     n, m = c.shape

@@ -68,7 +68,7 @@ def records(cells: DataFrame, key: list[str] = TABLE_KEY) -> DataFrame:
     ext = table_extent(cells, key)
     body = (ext.select(*key, F.explode(F.sequence(F.col("h") + 1, F.col("n_rows") - 1)).alias("row"),
                        "n_cols", "h", "n_rows")
-            .where(F.col("row") > F.col("h"))
+            .where((F.col("row") > F.col("h")) & (F.col("row") < F.col("n_rows")))
             .select(*key, "row", F.explode(F.sequence(F.lit(0), F.col("n_cols") - 1)).alias("col")))
     names = column_names(cells, grid, key)
     return (body.join(grid.select(*key, "row", "col", "text"), [*key, "row", "col"], "left")

@@ -50,6 +50,14 @@ def checkpoint_dir(spark: SparkSession, fallback: str | None = None) -> str:
     return spark.sparkContext.getCheckpointDir() or fallback
 
 
+def shared_root(spark: SparkSession) -> str:
+    """The configured checkpoint folder itself, for what later sessions resume.
+
+    Spark keeps each session's own checkpoints in a new folder below it.
+    """
+    return checkpoint_dir(spark).rstrip("/").rpartition("/")[0]
+
+
 def materialize(df, eager: bool = True):
     """Cut the lineage of ``df`` so later plans start from its stored rows.
 

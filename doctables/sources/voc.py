@@ -62,14 +62,9 @@ DETECTION_TABLE_NAMES = {"table": 0, "table rotated": 1}
 
 
 def table_annotations(voc: DataFrame) -> DataFrame:
-    """Annotated whole-table objects: named 'table' (class 0) or 'table rotated' (class 1).
-
-    An integer name 0 (the table class in the structure labels) also counts
-    as 'table'.
-    """
+    """Annotated whole-table objects: named 'table' (class 0) or 'table rotated' (class 1)."""
     name_class = F.when(F.col("name") == "table", F.lit(0)) \
-        .when(F.col("name") == "table rotated", F.lit(1)) \
-        .when(F.col("int_name") == 0, F.lit(0))
+        .when(F.col("name") == "table rotated", F.lit(1))
     return (voc_objects(voc).where(F.col("has_box"))
             .select("stem", "split", "obj_idx", name_class.alias("class_idx"), "x1", "y1", "x2", "y2")
             .where(F.col("class_idx").isNotNull()))

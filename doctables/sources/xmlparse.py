@@ -126,4 +126,8 @@ def parse_html_udf(html: pd.Series) -> pd.DataFrame:
     return pd.DataFrame([html_cells(x) for x in html], columns=["ok", "error", "cells"])
 
 
+# Spark may move a deterministic function to where it is run once for a filter and again for its result.
+parse_voc_udf = parse_voc_udf.asNondeterministic()
+parse_html_udf = parse_html_udf.asNondeterministic()
+
 ship_by_value(__name__)

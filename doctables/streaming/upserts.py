@@ -6,7 +6,8 @@ the batch is replayed, so a replay after a crash changes nothing), where
 ``b`` is a hash bucket of the row's key.  The result table is partitioned
 by the same bucket; for every bucket the batch touched, its result rows are
 recomputed from all raw rows of that bucket and the bucket's partition is
-replaced with dynamic partition overwrite.  The batch therefore costs the
+replaced with dynamic partition overwrite; a mark row in each bucket sees
+to it that a bucket without any result left is replaced too.  The batch therefore costs the
 work of the buckets it touches, a bucket is written whole or not at all,
 and the result always equals the batch job over every row seen so far.
 Progress lives in the stream's checkpoint folder, so a stopped query
@@ -21,7 +22,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..session import checkpoint_dir
+from ..session import shared_root
 
 #: Hash buckets of the result tables; a batch rewrites only the buckets it touches.
 DEFAULT_BUCKETS = 64
@@ -43,17 +44,19 @@ def apply_batch(batch: DataFrame, batch_id: int, key: str, raw_path: str, out_pa
     if not touched:
         return
     raw = spark.read.parquet(raw_path).where(F.col("bucket").isin(touched)).drop("bucket", "batch")
-    result = compute(raw).select("*", bucket_of(key, n_buckets))
+    # A mark in every touched bucket replaces its old rows even where none are left.
+    marks = spark.createDataFrame([(b, True) for b in touched], "bucket int, is_mark boolean")
+    result = compute(raw).select("*", bucket_of(key, n_buckets), F.lit(False).alias("is_mark")).unionByName(
+        marks, allowMissingColumns=True)
     (result.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("bucket").parquet(out_path))
 
 
 def stream_table(spark: SparkSession, tables_dir: str, table: str) -> DataFrame:
-    """One input table of ``tables_dir`` read as a file stream."""
-    schema = spark.read.parquet(f"{tables_dir.rstrip('/')}/{table}.parquet").schema
-    return (spark.readStream.format("parquet").schema(schema)
-            .option("pathGlobFilter", f"{table}.parquet").option("maxFilesPerTrigger", 1)
-            .load(tables_dir))
+    """One input table of ``tables_dir``, a file or a folder of files, read as a file stream."""
+    path = f"{tables_dir.rstrip('/')}/{table}.parquet"
+    return (spark.readStream.format("parquet").schema(spark.read.parquet(path).schema)
+            .option("maxFilesPerTrigger", 1).load(path))
 
 
 def run_upsert_stream(source: DataFrame, key: str, base: str,
@@ -72,10 +75,10 @@ def run_upsert_stream(source: DataFrame, key: str, base: str,
 
 
 def read_result(spark: SparkSession, base: str, columns: list[str]) -> DataFrame:
-    return spark.read.parquet(f"{base}/result").select(*columns)
+    return spark.read.parquet(f"{base}/result").where("not is_mark").select(*columns)
 
 
 def stream_base(spark: SparkSession, name: str, tables_dir: str) -> str:
     """Folder for one stream's raw rows, result and checkpoint, under the shared checkpoint folder."""
     tag = hashlib.sha1(tables_dir.rstrip("/").encode()).hexdigest()[:12]
-    return f"{checkpoint_dir(spark).rstrip('/')}/streams/{name}-{tag}"
+    return f"{shared_root(spark)}/stream-tables/{name}-{tag}"

@@ -7,7 +7,7 @@ import os
 from pyspark.sql import functions as F
 
 from doctables.sources import markup, ocr
-from doctables.streaming.upserts import read_result, run_upsert_stream
+from doctables.streaming.upserts import read_result, run_upsert_stream, stream_table
 
 
 def _parts(df, folder, n):
@@ -52,3 +52,16 @@ def test_markup_stream_late_versions(spark, odd_dir, scratch):
     want = markup.current_table_markup(rows)
     assert ordered.count() == rows.count()
     assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
+
+
+def test_late_deletion_empties_its_bucket(spark, odd_dir, scratch):
+    rows = spark.read.parquet(f"{odd_dir}/table_markup.parquet")
+    first = rows.where("not is_deleted and html is not null and table_id is not null").limit(1)
+    gone = first.withColumns({"version": F.col("version") + 1, "is_deleted": F.lit(True), "html": F.lit(None).cast("string")})
+    base = os.path.join(scratch, "out")
+    for i, (part, left) in enumerate(((first, 1), (gone, 0))):
+        # The table is a folder of part files, as large ones are.
+        part.coalesce(1).write.mode("append").parquet(os.path.join(scratch, "in", "table_markup.parquet"))
+        source = stream_table(spark, os.path.join(scratch, "in"), "table_markup")
+        run_upsert_stream(source, "table_id", base, markup.current_table_markup).awaitTermination()
+        assert read_result(spark, base, markup.MARKUP_COLUMNS).count() == left, i
