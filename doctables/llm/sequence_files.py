@@ -73,7 +73,7 @@ def write_sequences(docs: DataFrame, folder: str, tokenizer: str, *, text: str =
     rows = frame.select(F.col(at[identifier]).cast("long").alias("id"), F.coalesce(at[text], F.lit("")).alias("text"))
 
     def write(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        part, table = TaskContext.get().partitionId(), part_table(tokenizer)
+        part, table = TaskContext.get().partitionId(), part_table(tokenizer, 2_000_000)
         kind = np.uint16 if max(end_id, table.vocabulary.size - 1) < 1 << 16 else np.uint32
         end = np.array([end_id], "<u4").tobytes()
         pieces, identifiers, sizes, files = [], [], [], 0
