@@ -18,7 +18,8 @@ import numpy as np
 
 #: A visible character never shares a token with a following space.
 _CUT = re.compile(r"(?<=[\w!-~])(?= )")
-_OTHER_SPACE = re.compile(r"(?<![\w!-~]) ")
+#: A space behind another character.  Starting with the space itself, the search skips from one to the next.
+_OTHER_SPACE = re.compile(r" (?<=[^\w!-~] )")
 _SPACED_WORD = re.compile(r" \S+")
 _MARKED = re.compile("▁+[^▁]*")
 #: Words that the tokenizers library gets as one text.
@@ -47,7 +48,7 @@ class JsonPieces:
     def cut(self, text: str) -> list[str]:
         if not text:
             return []
-        if _OTHER_SPACE.search(text):
+        if text[0] == " " or _OTHER_SPACE.search(text):
             return _CUT.split(text)
         first, *others = text.split(" ")
         return [first, *[" " + word for word in others]]
