@@ -547,17 +547,21 @@ def export_table_files(spark: SparkSession, root: str) -> DataFrame:
     return named(html, ".html", "html").unionByName(named(csv, ".csv", "csv"))
 
 
-def _run_dir(spark: SparkSession, name: str, root: str) -> str:
+def _run_dir(spark: SparkSession, name: str, root: str, tables: tuple[str, ...]) -> str:
+    """A folder for a run over ``tables`` as they are now: later sessions find it again, changed input gets a new one."""
     import hashlib
-    from .session import checkpoint_dir
-    tag = hashlib.sha1(root.rstrip("/").encode()).hexdigest()[:12]
-    return f"{checkpoint_dir(spark).rstrip('/')}/{name}-{tag}"
+    from .session import shared_root
+    files = [F.col(f"_metadata.{c}") for c in ("file_path", "file_size", "file_modification_time")]
+    state = [Tables(spark, root).read(t).select(*files).distinct().agg(
+        F.sum(F.xxhash64("file_path", "file_size", "file_modification_time").cast("decimal(38,0)"))).first()[0] for t in tables]
+    return f"{shared_root(spark)}/{name}-{hashlib.sha256(repr((root, state)).encode()).hexdigest()[:16]}"
 
 
 def run_stages(spark: SparkSession, root: str) -> DataFrame:
     """Detection, OCR and recognition stored as stages, reusing finished ones on a rerun."""
     from .plans import pipelines
-    return pipelines.run_stages(Tables(spark, root), _run_dir(spark, "stages", root))
+    return pipelines.run_stages(Tables(spark, root), _run_dir(
+        spark, "stages", root, ("scans", "detection_slots", "layout_replies", "ocr_words", "structure_slots", "model_classes")))
 
 
 def stage_counts(spark: SparkSession, root: str) -> DataFrame:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import tempfile
+
 from pyspark.sql import SparkSession
 
 DEFAULT_CONF = {
@@ -54,8 +56,12 @@ def shared_root(spark: SparkSession) -> str:
     """The configured checkpoint folder itself, for what later sessions resume.
 
     Spark keeps each session's own checkpoints in a new folder below it.
+    Only a session without a checkpoint folder, as on a single machine, gets a
+    new temporary one, which later sessions don't find.
     """
-    return checkpoint_dir(spark).rstrip("/").rpartition("/")[0]
+    configured = spark.sparkContext.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
+    folder = checkpoint_dir(spark, fallback=None if configured else tempfile.mkdtemp(prefix="doctables-"))
+    return folder.rstrip("/").rpartition("/")[0]
 
 
 def materialize(df, eager: bool = True):

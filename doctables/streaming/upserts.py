@@ -55,8 +55,11 @@ def apply_batch(batch: DataFrame, batch_id: int, key: str, raw_path: str, out_pa
 def stream_table(spark: SparkSession, tables_dir: str, table: str) -> DataFrame:
     """One input table of ``tables_dir``, a file or a folder of files, read as a file stream."""
     path = f"{tables_dir.rstrip('/')}/{table}.parquet"
-    return (spark.readStream.format("parquet").schema(spark.read.parquet(path).schema)
-            .option("maxFilesPerTrigger", 1).load(path))
+    stored = spark.read.parquet(path)
+    stream = spark.readStream.format("parquet").schema(stored.schema).option("maxFilesPerTrigger", 1)
+    if any(file.endswith(f"/{table}.parquet") for file in stored.inputFiles()):  # streams read folders only
+        return stream.option("pathGlobFilter", f"{table}.parquet").load(tables_dir)
+    return stream.load(path)
 
 
 def run_upsert_stream(source: DataFrame, key: str, base: str,

@@ -43,3 +43,17 @@ def test_model_errors_are_kept_per_row(spark, odd_dir):
     bad = out.where(F.col("error").isNotNull())
     assert bad.where(F.col("ink_share").isNotNull()).count() == 0
     assert out.where(F.col("error").isNull() & ((F.col("ink_share") < 0) | (F.col("ink_share") > 1))).count() == 0
+
+
+def test_model_is_loaded_once_per_worker(spark, scratch):
+    from doctables.operators.pixels import run_model
+
+    def load():
+        import tempfile
+        tempfile.mkstemp(dir=scratch)
+        return lambda row: {"twice": 2 * row["n"]}
+
+    rows = spark.range(0, 400, 1, 40).selectExpr("id", "id AS n")
+    found = run_model(rows, load, "twice long", ["id"], ["n"])
+    assert all(r.twice == 2 * r.id and r.error is None for r in found.collect())
+    assert 1 <= len(os.listdir(scratch)) < 40

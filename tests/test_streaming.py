@@ -65,3 +65,10 @@ def test_late_deletion_empties_its_bucket(spark, odd_dir, scratch):
         source = stream_table(spark, os.path.join(scratch, "in"), "table_markup")
         run_upsert_stream(source, "table_id", base, markup.current_table_markup).awaitTermination()
         assert read_result(spark, base, markup.MARKUP_COLUMNS).count() == left, i
+
+
+def test_table_in_one_file_streams_too(spark, tiny_dir, scratch):
+    source = stream_table(spark, tiny_dir, "table_markup")
+    run_upsert_stream(source, "table_id", scratch, markup.current_table_markup).awaitTermination()
+    wanted = markup.current_table_markup(spark.read.parquet(f"{tiny_dir}/table_markup.parquet"))
+    assert read_result(spark, scratch, markup.MARKUP_COLUMNS).count() == wanted.count() > 0
