@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 TABLE_NAMES = (
     "scans", "ocr_words", "detection_slots", "layout_replies",
     "structure_slots", "layout_elements", "table_markup", "voc_annotations",
-    "train_log", "model_classes",
+    "train_log", "model_classes", "annotated_crops", "coco_files", "pdf_spans",
 )
 
 
@@ -64,6 +64,18 @@ class Tables:
     def voc_annotations(self) -> DataFrame:
         return self.read("voc_annotations")
 
+    @cached_property
+    def annotated_crops(self) -> DataFrame:
+        return self.read("annotated_crops")
+
+    @cached_property
+    def coco_files(self) -> DataFrame:
+        return self.read("coco_files")
+
+    @cached_property
+    def pdf_spans(self) -> DataFrame:
+        return self.read("pdf_spans")
+
     @cached_property
     def train_log(self) -> DataFrame:
         return self.read("train_log")

@@ -289,6 +289,40 @@ def table_confidence(spark: SparkSession, root: str) -> DataFrame:
     return _recognition(Tables(spark, root)).tables.select("crop_id", "table_q", "n_rows", "n_cols", "confidence")
 
 
+def _structure_truth(t: Tables) -> DataFrame:
+    from .operators import structure_truth as st
+    annotated = t.voc_annotations.join(t.annotated_crops.select("xml_path").distinct(), "xml_path", "left_semi")
+    return st.structure_truth(t.annotated_crops, voc.classed_objects(annotated, t.model_classes),
+                              _tokens_ops.crops_of(t.structure_slots))
+
+
+def structure_truth(spark: SparkSession, root: str) -> DataFrame:
+    """Objects of each annotated table in the coordinates of its structure crop."""
+    return _structure_truth(Tables(spark, root))
+
+
+def raw_structure_grid(spark: SparkSession, root: str) -> DataFrame:
+    """Grid positions of each crop from its structure boxes as detected."""
+    from .operators import structure_truth as st
+    return st.raw_grid(_structure_objects(Tables(spark, root)))
+
+
+def raw_location_scores(spark: SparkSession, root: str) -> DataFrame:
+    """How well each annotated crop's detected boxes lie on the annotated ones."""
+    from .operators import structure_truth as st
+    t = Tables(spark, root)
+    return st.raw_location_scores(st.labelled_truth(_structure_truth(t), t.model_classes), _structure_objects(t))
+
+
+def evaluate_structure(spark: SparkSession, root: str) -> DataFrame:
+    """Recognised structure of each annotated table against its truth, then means."""
+    from .operators import evaluation
+    from .operators import structure_truth as st
+    t = Tables(spark, root)
+    return evaluation.evaluate_structure(st.labelled_truth(_structure_truth(t), t.model_classes),
+                                         _structure_objects(t), _crop_tokens(t))
+
+
 # -- whole stages ----------------------------------------------------------------
 
 def _recognized(t: Tables):

@@ -16,22 +16,23 @@ from ..functions.text import strip
 TABLE_KEY = ["table_id", "origin"]
 
 
-def cells_to_grid(cells: DataFrame, key: list[str] = TABLE_KEY) -> DataFrame:
-    """One row per covered position with the winning cell and its relative span.
+def cells_to_grid(cells: DataFrame, key: list[str] = TABLE_KEY, extra: tuple[str, ...] = ()) -> DataFrame:
+    """One row per covered position with the winning cell, its relative span and its ``extra`` columns.
 
     ``rel_span = [min col - c, min row - r, max col + 1 - c, max row + 1 - r]``.
     """
-    pos = cells.select(*key, "cell_idx", "is_header", "text", "row_nums", "column_nums",
+    pos = cells.select(*key, "cell_idx", "is_header", "text", "row_nums", "column_nums", *extra,
                        F.explode("row_nums").alias("row")) \
         .select("*", F.explode("column_nums").alias("col"))
-    winner = F.max_by(F.struct("cell_idx", "is_header", "text", "row_nums", "column_nums"), "cell_idx")
+    winner = F.max_by(F.struct("cell_idx", "is_header", "text", "row_nums", "column_nums", *extra), "cell_idx")
     g = pos.groupBy(*key, "row", "col").agg(winner.alias("w"))
     r, c = F.col("row"), F.col("col")
     rel = F.array(F.array_min("w.column_nums") - c, F.array_min("w.row_nums") - r,
                   F.array_max("w.column_nums") + 1 - c, F.array_max("w.row_nums") + 1 - r)
     return g.select(*key, F.col("row").cast("int"), F.col("col").cast("int"),
                     F.col("w.cell_idx").alias("cell_idx"), F.col("w.text").alias("text"),
-                    F.col("w.is_header").alias("is_header"), rel.cast("array<int>").alias("rel_span"))
+                    F.col("w.is_header").alias("is_header"), rel.cast("array<int>").alias("rel_span"),
+                    *[F.col(f"w.{c}").alias(c) for c in extra])
 
 
 def table_extent(cells: DataFrame, key: list[str] = TABLE_KEY) -> DataFrame:

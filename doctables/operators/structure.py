@@ -17,7 +17,8 @@ Steps, all keyed by the table:
 4. with at least one row and two columns: header rows (the unbroken run
    from row 0 hit by a surviving header box) and spanning cells snapped to
    the rows and columns they cover, overlaps between spanning cells resolved
-   by shrinking the weaker one;
+   by shrinking the weaker one; other tables take as header rows those lying
+   mostly in a header box, and their spanning cells as detected;
 5. grid cells = rows x columns; grid cells mostly inside a spanning cell are
    replaced by one merged cell;
 6. cell text from tokens slotted into the cell holding most of them, a
@@ -61,7 +62,7 @@ class Recognition:
 
     tables: DataFrame      # key, table box, n_rows, n_cols, confidence
     bands: DataFrame       # key, axis ('row'/'column'), idx, box, is_header (final boxes)
-    spans: DataFrame       # key, query_idx, row_nums, column_nums, box, is_projected, score
+    spans: DataFrame       # key, query_idx, row_nums, column_nums (null where not snapped), box, is_projected, score
     cells: DataFrame       # key, cell_idx, row_nums, column_nums, box, is_header, is_projected, text
 
 
@@ -168,6 +169,25 @@ def _header_rows(members: DataFrame, rows: DataFrame) -> DataFrame:
                       .otherwise(F.coalesce("brk", "n")).cast("int").alias("n_header"))
 
 
+def _rows_in_headers(members: DataFrame) -> DataFrame:
+    """(key, query_idx) of detected rows lying mostly (IoB >= 0.5) inside some header box."""
+    r = members.where(F.col("label") == ROW).select(*KEY, "query_idx", *[F.col(c).alias("r" + c) for c in _BOX])
+    h = members.where(F.col("label") == HEADER).select(*KEY, *[F.col(c).alias("h" + c) for c in _BOX])
+    row = boxes.cols("r")
+    return (r.join(h, KEY).where((boxes.area(row) > 0) & (boxes.iob(row, boxes.cols("h")) >= CONTAIN))
+            .select(*KEY, "query_idx").distinct())
+
+
+def _detected_spans(members: DataFrame) -> DataFrame:
+    """Spanning cells as detected: spanning cells before projected row headers, each in detection order."""
+    projected = F.col("label") == PROJECTED
+    order = Window.partitionBy(*KEY).orderBy(projected, "query_idx")
+    return members.where(F.col("label").isin(SPANNING, PROJECTED)).select(
+        *KEY, "query_idx", "score", projected.alias("is_projected"), F.lit(False).alias("is_header"),
+        F.lit(None).cast("array<int>").alias("row_nums"), F.lit(None).cast("array<int>").alias("column_nums"),
+        *_BOX, F.row_number().over(order).alias("span_rank"))
+
+
 def _snap_spans(members: DataFrame, rows: DataFrame, cols: DataFrame, header_boundary: bool) -> DataFrame:
     """Spanning cells snapped to the rows and columns they cover by at least half.
 
@@ -266,6 +286,23 @@ def _resolve_span_overlaps(spans: DataFrame) -> DataFrame:
             .select(*KEY, *[F.col("o")[c].alias(c) for c in cols]))
 
 
+def _prune_header_tree(spans: DataFrame) -> DataFrame:
+    """Drop header spans without exactly one parent in each row above them.
+
+    A parent is a header span that ends above the span and covers all of its
+    columns; spans that are dropped themselves still count as parents.
+    """
+    heads = spans.where("is_header").select(*KEY, "query_idx", "column_nums", F.array_min("row_nums").alias("top"))
+    above = spans.where("is_header").select(*KEY, F.col("column_nums").alias("p_columns"), F.col("row_nums").alias("p_rows"))
+    parents = (heads.join(above, KEY)
+               .where((F.array_max("p_rows") < F.col("top")) & (F.size(F.array_except("column_nums", "p_columns")) == 0))
+               .select(*KEY, "query_idx", F.explode("p_rows").alias("row"))
+               .groupBy(*KEY, "query_idx", "row").agg(F.count(F.lit(1)).alias("n")))
+    single = parents.where("n = 1").groupBy(*KEY, "query_idx").agg(F.count(F.lit(1)).alias("n_single"))
+    fits = F.coalesce("n_single", F.lit(0)) == F.array_min("row_nums")
+    return spans.join(single, [*KEY, "query_idx"], "left").where(~F.col("is_header") | fits).drop("n_single")
+
+
 def _grid_cells(rows: DataFrame, cols: DataFrame) -> DataFrame:
     """Rows x columns of each table, with the intersection box and the row's header flag."""
     r = rows.select(*KEY, F.col("idx").alias("r"), "is_header", *[F.col(c).alias("r" + c) for c in _BOX])
@@ -284,11 +321,11 @@ def _merge_spans(grid: DataFrame, spans: DataFrame) -> DataFrame:
     is their hull, and it is a header only if all of them are.
     """
     g = grid.select(*KEY, "r", "c", "is_header", *[F.col(n).alias("g" + n) for n in _BOX])
-    s = spans.select(*KEY, F.col("query_idx").alias("span_q"), "score", "is_projected",
+    s = spans.select(*KEY, F.col("query_idx").alias("span_q"), "span_rank", "is_projected",
                      *[F.col(n).alias("s" + n) for n in _BOX])
     gb, sb = boxes.cols("g"), boxes.cols("s")
     cover = g.join(s, KEY).where(boxes.iob(gb, sb) > 0.5)
-    merged = cover.groupBy(*KEY, "span_q", "score", "is_projected").agg(
+    merged = cover.groupBy(*KEY, "span_q", "span_rank", "is_projected").agg(
         F.array_sort(F.collect_set("r")).alias("row_nums"), F.array_sort(F.collect_set("c")).alias("column_nums"),
         F.bool_and("is_header").alias("is_header"),
         F.min("gx1").alias("x1"), F.min("gy1").alias("y1"), F.max("gx2").alias("x2"), F.max("gy2").alias("y2"))
@@ -300,7 +337,7 @@ def _merge_spans(grid: DataFrame, spans: DataFrame) -> DataFrame:
         F.array(F.col("r")).alias("row_nums"), F.array(F.col("c")).alias("column_nums"),
         "is_header", F.lit(False).alias("is_projected"),
         *[F.col("g" + n).alias(n) for n in _BOX])
-    sw = Window.partitionBy(*KEY).orderBy(F.col("score").desc(), "span_q")
+    sw = Window.partitionBy(*KEY).orderBy("span_rank")
     span_cells = (merged.join(n_plain, KEY, "left")
                   .select(*KEY, (F.coalesce("n_plain", F.lit(0)) + F.row_number().over(sw) - 1)
                           .cast("int").alias("cell_idx"),
@@ -409,8 +446,9 @@ def recognize(objects: DataFrame, tokens: DataFrame, profile: str = "extract") -
     score, x1..y2).  ``tokens``: tokens in crop coordinates (crop_id,
     span_num, text, line_num, x1..y2).  ``profile='extract'`` fills cells
     from all of the crop's tokens and snaps spanning cells without a header
-    boundary; ``'evaluate'`` uses only the table's tokens and keeps spanning
-    cells on one side of the header boundary.
+    boundary; ``'evaluate'`` uses only the table's tokens, keeps spanning
+    cells on one side of the header boundary and drops header cells that
+    break the tree of headers.  ``crop_id`` may be of any type that joins.
     """
     if profile not in ("extract", "evaluate"):
         raise ValueError(f"unknown profile {profile!r}")
@@ -427,9 +465,9 @@ def recognize(objects: DataFrame, tokens: DataFrame, profile: str = "extract") -
         *KEY, F.when(F.col("label") == ROW, F.lit("row")).otherwise(F.lit("column")).alias("axis"),
         "query_idx", "score", *_BOX)
     has_tokens = table_tokens.select(*KEY).distinct()
-    refined = _refine_with_tokens(raw.join(has_tokens, KEY, "left_semi"), table_tokens).unionByName(
+    kept = _refine_with_tokens(raw.join(has_tokens, KEY, "left_semi"), table_tokens).unionByName(
         _refine_without_tokens(raw.join(has_tokens, KEY, "left_anti")))
-    table_boxes, bands = _align(_order_bands(refined))
+    table_boxes, bands = _align(_order_bands(kept))
     bands = materialize(bands)
     table_boxes = materialize(table_boxes)
 
@@ -437,14 +475,18 @@ def recognize(objects: DataFrame, tokens: DataFrame, profile: str = "extract") -
     cols = bands.where(F.col("axis") == "column")
     n = table_boxes.select(*KEY, "n_rows", "n_cols")
     refine_ok = n.where((F.col("n_rows") >= 1) & (F.col("n_cols") >= 2)).select(*KEY)
-    heads = _header_rows(members.join(refine_ok, KEY, "left_semi"), rows)
-    rows = (rows.join(heads, KEY, "left")
-            .withColumn("is_header", F.coalesce(F.col("idx") < F.col("n_header"), F.lit(False)))
-            .drop("n_header"))
+    refined, plain = (members.join(refine_ok, KEY, how) for how in ("left_semi", "left_anti"))
+    heads = _header_rows(refined, rows)
+    in_header = _rows_in_headers(plain).withColumn("in_header", F.lit(True))
+    rows = (rows.join(heads, KEY, "left").join(in_header, [*KEY, "query_idx"], "left")
+            .withColumn("is_header", F.coalesce("in_header", F.col("idx") < F.col("n_header"), F.lit(False)))
+            .select(*rows.columns, "is_header"))
     cols = cols.withColumn("is_header", F.lit(False))
-    spans = _snap_spans(members.join(refine_ok, KEY, "left_semi"), rows, cols,
-                        header_boundary=(profile == "evaluate"))
-    spans = _resolve_span_overlaps(spans)
+    spans = _resolve_span_overlaps(_snap_spans(refined, rows, cols, header_boundary=(profile == "evaluate")))
+    if profile == "evaluate":
+        spans = _prune_header_tree(spans)
+    by_score = Window.partitionBy(*KEY).orderBy(F.col("score").desc(), "query_idx")
+    spans = spans.withColumn("span_rank", F.row_number().over(by_score)).unionByName(_detected_spans(plain))
     rows = materialize(rows)
     spans = materialize(spans)
 
@@ -468,6 +510,6 @@ def recognize(objects: DataFrame, tokens: DataFrame, profile: str = "extract") -
         *KEY, F.col("tx1").alias("x1"), F.col("ty1").alias("y1"), F.col("tx2").alias("x2"),
         F.col("ty2").alias("y2"), "n_rows", "n_cols", "confidence")
     bands_out = rows.unionByName(cols).select(*KEY, "axis", "idx", "query_idx", "score", *_BOX, "is_header")
-    return Recognition(tables=tables_out, bands=bands_out, spans=spans,
+    return Recognition(tables=tables_out, bands=bands_out, spans=spans.drop("span_rank"),
                        cells=cells.select(*KEY, "cell_idx", "row_nums", "column_nums", "is_header",
                                           "is_projected", "text", *_BOX))

@@ -26,29 +26,29 @@ def crops_of(structure_slots: DataFrame) -> DataFrame:
                     w[2].alias("wx2"), w[3].alias("wy2"), "rotated", "crop_width", "crop_height"))
 
 
-def crop_tokens(crops: DataFrame, tokens: DataFrame, min_share: float = MIN_SHARE) -> DataFrame:
-    """Page tokens mostly inside each crop window, in crop coordinates.
+def box_in_crop() -> list:
+    """The page box ``x1..y2`` in the coordinates of the crop with window ``wx1..wy2``.
 
     Rotated crops are turned 90 degrees: ``[Hc - y2 - 1, x1, Hc - y1 - 1, x2]``
-    with ``Hc`` the window height.  A token may belong to several crops.
+    with ``Hc`` the window height.
     """
+    sx1, sy1 = F.col("x1") - F.col("wx1"), F.col("y1") - F.col("wy1")
+    sx2, sy2 = F.col("x2") - F.col("wx1"), F.col("y2") - F.col("wy1")
+    hc = F.col("wy2") - F.col("wy1")
+    rot = F.col("rotated")
+    return [F.when(rot, hc - sy2 - 1).otherwise(sx1).alias("x1"), F.when(rot, sx1).otherwise(sy1).alias("y1"),
+            F.when(rot, hc - sy1 - 1).otherwise(sx2).alias("x2"), F.when(rot, sx2).otherwise(sy2).alias("y2")]
+
+
+def crop_tokens(crops: DataFrame, tokens: DataFrame, min_share: float = MIN_SHARE) -> DataFrame:
+    """Page tokens mostly inside each crop window, in crop coordinates; a token may belong to several crops."""
     t = tokens.select("image_id", "span_num", "text", "line_num",
                       *[F.col(c).cast("double").alias(c) for c in _BOX])
     j = crops.join(t, "image_id")
     tb = boxes.cols()
     wb = (F.col("wx1"), F.col("wy1"), F.col("wx2"), F.col("wy2"))
     j = j.where((boxes.area(tb) > 0) & (boxes.iob(tb, wb) >= min_share))
-    sx1, sy1 = F.col("x1") - F.col("wx1"), F.col("y1") - F.col("wy1")
-    sx2, sy2 = F.col("x2") - F.col("wx1"), F.col("y2") - F.col("wy1")
-    hc = F.col("wy2") - F.col("wy1")
-    rot = F.col("rotated")
-    return j.select(
-        "crop_id", "image_id", "span_num", "text",
-        F.when(rot, hc - sy2 - 1).otherwise(sx1).alias("x1"),
-        F.when(rot, sx1).otherwise(sy1).alias("y1"),
-        F.when(rot, hc - sy1 - 1).otherwise(sx2).alias("x2"),
-        F.when(rot, sx2).otherwise(sy2).alias("y2"),
-        "line_num")
+    return j.select("crop_id", "image_id", "span_num", "text", *box_in_crop(), "line_num")
 
 
 def pages_without_tokens(pages: DataFrame, ocr_words: DataFrame, tokens: DataFrame) -> DataFrame:
