@@ -116,6 +116,13 @@ def crop_windows(spark: SparkSession, root: str) -> DataFrame:
     return detection.crop_windows(_fused(t), scans.page_stems(t.scans))
 
 
+def crops_by_method(spark: SparkSession, root: str) -> DataFrame:
+    """Crop windows of each detection method side by side."""
+    t = Tables(spark, root)
+    a, b = _layout_boxes(t), _decoded(t)
+    return detection.crops_by_method(a, b, detection.fuse_detections(a, b), scans.page_stems(t.scans))
+
+
 def primary_table_per_page(spark: SparkSession, root: str) -> DataFrame:
     """The best detector table of each page."""
     return detection.primary_table(_decoded(Tables(spark, root)))
@@ -230,6 +237,12 @@ def page_text(spark: SparkSession, root: str) -> DataFrame:
     return _tokens_ops.page_text(_tokens(Tables(spark, root)))
 
 
+def pdf_page_text(spark: SparkSession, root: str) -> DataFrame:
+    """Plain text of born-digital pages from their PDF spans."""
+    from .sources import pdf
+    return pdf.pdf_page_text(Tables(spark, root).pdf_spans)
+
+
 def document_word_counts(spark: SparkSession, root: str) -> DataFrame:
     """Pages, tokens and characters per source document."""
     t = Tables(spark, root)
@@ -394,6 +407,13 @@ def voc_to_coco(spark: SparkSession, root: str) -> DataFrame:
     return _coco(Tables(spark, root))[1]
 
 
+def coco_targets(spark: SparkSession, root: str) -> DataFrame:
+    """Normalised validation targets from COCO annotation deliveries."""
+    from .operators import datasets
+    from .sources import coco
+    return datasets.coco_targets(coco.parsed_documents(Tables(spark, root).coco_files))
+
+
 def annotations_by_area(spark: SparkSession, root: str) -> DataFrame:
     """Validation annotations per category inside an area range."""
     from .operators import datasets

@@ -7,7 +7,7 @@ boxes from query slots (:func:`doctables.sources.slots.decode_detection_slots`).
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..functions import boxes
@@ -90,11 +90,12 @@ def fuse_detections(a: DataFrame, b: DataFrame, iou_threshold: float = FUSE_IOU)
     return a_out.unionByName(b_out)
 
 
-def crop_windows(fused: DataFrame, pages: DataFrame, padding: float = CROP_PADDING) -> DataFrame:
-    """Padded crop window of every fused detection, clamped to its page.
+def crop_windows(fused: DataFrame, pages: DataFrame, padding: float = CROP_PADDING,
+                 method: str = "combined") -> DataFrame:
+    """Padded crop window of every detection, clamped to its page.
 
     ``pages`` needs image_id, stem, width and height.  ``crop_name`` names
-    the crop file: ``{stem}_combined_table_{det_idx}``.
+    the crop file: ``{stem}_{method}_table_{det_idx}``.
     """
     j = fused.join(pages.select("image_id", "stem", "width", "height"), "image_id")
 
@@ -103,7 +104,7 @@ def crop_windows(fused: DataFrame, pages: DataFrame, padding: float = CROP_PADDI
 
     return j.select(
         "image_id", "det_idx",
-        F.concat(F.col("stem"), F.lit("_combined_table_"), F.col("det_idx").cast("string")).alias("crop_name"),
+        F.concat(F.col("stem"), F.lit(f"_{method}_table_"), F.col("det_idx").cast("string")).alias("crop_name"),
         clamp(F.col("x1") - padding, F.col("width")).alias("wx1"),
         clamp(F.col("y1") - padding, F.col("height")).alias("wy1"),
         clamp(F.col("x2") + padding, F.col("width")).alias("wx2"),
@@ -111,6 +112,31 @@ def crop_windows(fused: DataFrame, pages: DataFrame, padding: float = CROP_PADDI
         (F.col("label") == "table rotated").alias("rotated"))
 
 
+def crops_by_method(a: DataFrame, b: DataFrame, fused: DataFrame, pages: DataFrame) -> DataFrame:
+    """Crop windows of the layout model ('a'), the detector ('b') and both fused ('combined').
+
+    The detector's boxes are numbered by ``query_idx`` within their page.
+    """
+    by_slot = Window.partitionBy("image_id").orderBy("query_idx")
+    b = b.withColumn("det_idx", (F.row_number().over(by_slot) - 1).cast("int"))
+    windows = [crop_windows(df, pages, method=m).select(F.lit(m).alias("method"), "*")
+               for m, df in (("a", a), ("b", b), ("combined", fused))]
+    return windows[0].unionByName(windows[1]).unionByName(windows[2])
+
+
+def write_crops(crops: DataFrame, path: str) -> None:
+    """Store :func:`crops_by_method` with one folder for each method."""
+    crops.write.mode("overwrite").partitionBy("method").parquet(path)
+
+
+def read_crops(spark: SparkSession, path: str, method: str) -> DataFrame:
+    """The stored crops of one method; raises ValueError if there are none."""
+    crops = spark.read.parquet(path).where(F.col("method") == method)
+    if crops.isEmpty():
+        raise ValueError(f"no crops of method {method!r} in {path}")
+    return crops
+
+
 def primary_table(decoded: DataFrame) -> DataFrame:
     """Per page the decoded table with the highest score (lowest query_idx on ties)."""
     cols = ["query_idx", "label", "score", *_BOX]

@@ -355,8 +355,3 @@ def bundle_pages(elements: DataFrame, pages: DataFrame) -> DataFrame:
         "source_file", F.size("p").cast("int").alias("total_pages"),
         F.transform("p", lambda x: F.struct(x["page_num"].alias("page_num"),
                                             x["elements"].alias("elements"))).alias("pages"))
-
-
-def write_document_bundles(bundles: DataFrame, path: str) -> None:
-    """One JSON file per source document, under ``path/source_file=.../``."""
-    bundles.repartition("source_file").write.mode("overwrite").partitionBy("source_file").json(path)

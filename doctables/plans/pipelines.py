@@ -50,13 +50,6 @@ def detection_table(d: Detection) -> DataFrame:
             .join(d.pages.select("image_id", "stem"), "image_id"))
 
 
-def write_detections(d: Detection, out_dir: str) -> None:
-    """Per-page JSON documents of fused detections and a statistics table."""
-    detection.page_detection_json(d.fused, d.pages).write.mode("overwrite").json(f"{out_dir}/pages")
-    detection.detection_stats(d.pages, {"a": d.a, "b": d.b, "combined": d.fused}) \
-        .write.mode("overwrite").parquet(f"{out_dir}/stats")
-
-
 def recognize_tables(structure_slots: DataFrame, model_classes: DataFrame, page_tokens: DataFrame,
                      profile: str = "extract") -> tuple[structure.Recognition, DataFrame]:
     """Recognise every crop's tables; returns the recognition and one summary row per table."""
@@ -220,7 +213,7 @@ def stage_counts(t: Tables) -> DataFrame:
         ("ocr", "token_sets", tokens.agg(F.count_distinct("image_id").alias("n"))),
         ("recognition", "html", summary.agg(F.count_if(F.col("html").isNotNull()).alias("n"))),
         ("recognition", "csv", summary.agg(F.count_if(F.col("csv").isNotNull()).alias("n"))),
-        ("detection", "json", d.fused.agg(F.count_distinct("image_id").alias("n"))),
+        ("detection", "json", detection.page_detection_json(d.fused, d.pages).agg(F.count(F.lit(1)).alias("n"))),
     ]
     out = None
     for stage_name, output, df in parts:

@@ -98,11 +98,6 @@ def token_documents(tokens: DataFrame) -> DataFrame:
             .select("image_id", F.to_json("tokens").alias("json")))
 
 
-def write_token_documents(tokens: DataFrame, path: str) -> None:
-    """Write the per-page token lists as JSON lines (image_id, json)."""
-    token_documents(tokens).write.mode("overwrite").json(path)
-
-
 def token_page_counts(pages: DataFrame, tokens: DataFrame) -> DataFrame:
     """One row: registered pages with and without tokens."""
     have = tokens.select("image_id").distinct().withColumn("_has", F.lit(True))
