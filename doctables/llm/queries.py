@@ -58,7 +58,7 @@ def near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Documents without the passages of three lines or more that an earlier one has."""
+    """Documents without the passages of three lines or more, or of over 50 words, that an earlier one has."""
     return line_windows.remove_repeated_lines(read_table(spark, tables_dir, "documents"))
 
 

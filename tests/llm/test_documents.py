@@ -153,6 +153,14 @@ def test_repeated_passages(docs, empty):
     assert line_windows.remove_repeated_lines(empty).count() == 0
 
 
+def test_repeated_passages_of_one_or_two_lines(spark):
+    long, half, other = _prose(1, 51), _prose(2, 30), _prose(3, 30)
+    texts = [f"{long}\n{half}\n\n{other}\nend", f"a\n{long}\nb\nc", f"a\nd\n{half}\n{other}", f"e\n{half}\nf\ng", "short\n\ntext", "short\ntext", "short",
+             f"{long}\n{long}", "short"]
+    found = line_windows.remove_repeated_lines(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
+    assert {r.doc_id: r.removed for r in found} == {0: [], 1: [1], 2: [2, 3], 3: [], 4: [], 5: [0, 1], 6: [], 7: [0, 1], 8: [0]}
+
+
 def test_random_field_finds_the_best_labels():
     draw = np.random.default_rng(0)
     chain, first = crf.Chain(draw.normal(size=(4, 3)), draw.normal(size=(4, 3))), np.array([0, 5, 5, 6, 10])
