@@ -110,7 +110,10 @@ def _dealt(members: DataFrame, group: str) -> DataFrame:
 
 
 def _components(docs: DataFrame, text: str, identifier: str, percent: int, length: int, trees: int, depth: int) -> DataFrame:
-    """For each row of ``docs``: ``id``, ``same`` (a hash of its text), ``size`` of its set and ``component_id``."""
+    """For each row of ``docs``: ``id``, ``same`` (a hash of its text), ``size`` of its set, ``component_id`` and ``kept``.
+
+    Identifiers may be null or shared by different texts, so a text is told by ``place``: its identifier, nulls last, and its hash.
+    """
     frame, at = numbered(docs)
     rows = frame.select(F.col(at[identifier]).alias("id"), F.col(at[text]).alias("text"), F.xxhash64(at[text]).alias("same"))
     kind = rows.schema["id"].dataType.simpleString()
@@ -150,24 +153,27 @@ def _components(docs: DataFrame, text: str, identifier: str, percent: int, lengt
         return _links(group["code"], _roots(len(sets), _alike_sets(sets, percent)))
 
     sketched = materialize(rows.mapInArrow(sketch, f"id {kind}, same long, size long, code long, sketch binary"))
-    sets = sketched.where("size > 0").groupBy("code").agg(F.min("id").alias("id"), F.min("sketch").alias("sketch"))
+    place = F.struct(F.col("id").isNull().alias("nameless"), "id", "same")
+    sets = sketched.where("size > 0").groupBy("code").agg(F.min(place).alias("place"), F.min("sketch").alias("sketch"))
     sets = materialize(sets)
 
     nodes = _dealt(sets.select("code", "sketch").mapInArrow(branch, "code long, node long").distinct(), "node")
     likely = nodes.join(sets.select("code", "sketch"), "code").groupBy("node", "meeting").applyInArrow(compare_sketches, "a long, b long")
     groups = connected_components(likely).select(F.col("node").alias("code"), F.col("root").alias("group"))
 
-    wanted = groups.join(sets.select("code", "id"), "code").withColumnRenamed("id", "of")
-    members = rows.join(wanted, F.col("id").eqNullSafe(F.col("of"))).select("code", "group", "text")
+    wanted = groups.join(sets.select("code", "place"), "code").select("code", "group", F.col("place.id").alias("of"), F.col("place.same").alias("hash"))
+    members = rows.join(wanted, F.col("id").eqNullSafe(F.col("of")) & (F.col("same") == F.col("hash"))).select("code", "group", "text")
     members = members.mapInArrow(full_sets, "code long, group long, shingles binary").dropDuplicates(["code"])
     links = _dealt(members, "group").groupBy("group", "meeting").applyInArrow(compare_sets, "a long, b long")
     linked = connected_components(links).withColumnRenamed("node", "code")
 
-    smallest = linked.join(sets.select("code", "id"), "code").groupBy("root").agg(F.min("id").alias("component_id"))
-    linked = linked.join(smallest, "root").select("code", "component_id")
-    named = sets.select("code", "id").join(linked, "code", "left").select("code", F.coalesce("component_id", "id").alias("component_id"))
+    smallest = linked.join(sets.select("code", "place"), "code").groupBy("root").agg(F.min("place").alias("first"))
+    linked = linked.join(smallest, "root").select("code", "first")
+    named = sets.select("code", "place").join(linked, "code", "left").select("code", F.coalesce("first", "place").alias("first"))
     rows = sketched.select("id", "same", "size", F.when(F.col("size") > 0, F.col("code")).alias("code")).join(named, "code", "left")
-    return rows.withColumn("component_id", F.when(F.col("size") > 0, F.col("component_id")).otherwise(F.col("id")))
+    worded = F.col("size") > 0
+    return rows.select("id", "same", "size", F.when(worded, F.col("first.id")).otherwise(F.col("id")).alias("component_id"),
+                       (~worded | place.eqNullSafe(F.col("first"))).alias("kept"))
 
 
 def near_copy_components(docs: DataFrame, *, text: str = "text", identifier: str = "doc_id", percent: int = 75,
@@ -177,27 +183,23 @@ def near_copy_components(docs: DataFrame, *, text: str = "text", identifier: str
     Documents are linked if their sets of ``length`` consecutive words
     (letter case of A to Z aside) share at least ``percent`` % of their
     union.  ``component_id`` is the smallest identifier reachable over links,
-    and ``kept`` marks the row that has it.  Texts without a word, null ones
-    too, are linked with nothing.  Repeated rows share their result.  A row
-    with a null identifier is kept only if all it is linked with have none.
+    and ``kept`` marks the row that has it; of different texts that share it,
+    one.  Texts without a word, null ones too, are linked with nothing.
+    Repeated rows share their result.  A row with a null identifier is kept
+    only if all it is linked with have none.
     """
     rows = _components(docs, text, identifier, percent, length, trees, depth)
-    return rows.select(F.col("id").alias(identifier), F.col("size").alias("n_shingles"), "component_id",
-                       F.col("id").eqNullSafe(F.col("component_id")).alias("kept"))
+    return rows.select(F.col("id").alias(identifier), F.col("size").alias("n_shingles"), "component_id", "kept")
 
 
 def drop_near_copies(docs: DataFrame, *, text: str = "text", identifier: str = "doc_id", percent: int = 75,
                      length: int = 5, trees: int = 16, depth: int = 2) -> DataFrame:
     """The rows of ``docs`` without those linked, directly or not, to a row with a smaller identifier.
 
-    All columns stay.  Of linked rows that share the smallest identifier, the
-    text decides.  Texts without a word stay.
+    All columns stay.  Null identifiers come last.  Of linked rows that share
+    the smallest identifier, the text decides.  Texts without a word stay.
     """
-    rows = _components(docs, text, identifier, percent, length, trees, depth).where("size > 0")
-    place = F.struct("id", "same")
-    first = rows.groupBy("component_id").agg(F.min(place).alias("first"), F.count("*").alias("n")).where("n > 1")
-    gone = rows.alias("r").join(first.alias("f"), F.col("r.component_id").eqNullSafe(F.col("f.component_id"))).where(
-        ~F.struct("r.id", "r.same").eqNullSafe(F.col("f.first"))).select("r.id", "r.same").distinct()
+    gone = _components(docs, text, identifier, percent, length, trees, depth).where("not kept").select("id", "same").distinct()
     frame, at = numbered(docs)
     kept = frame.join(gone, F.col(at[identifier]).eqNullSafe(F.col("id")) & (F.xxhash64(at[text]) == F.col("same")), "left_anti")
     return restored(kept, docs)

@@ -145,6 +145,21 @@ def test_near_copies_equal_all_comparisons(spark, docs, empty):
     assert near_copies.near_copy_components(empty).count() == 0
 
 
+def test_near_copies_with_null_or_shared_identifiers(spark):
+    def pair(seed):
+        words = _prose(seed, 100).split(" ")
+        return [" ".join(words), " ".join([*words[:-1], "changed"])]
+
+    nameless, shared, mixed, alone = pair(60), pair(61), pair(62), [_prose(i, 50) for i in range(70, 76)]
+    rows = [*[(None, t) for t in nameless], *[(1, t) for t in shared], (None, mixed[0]), (2, mixed[1]), *[(None, t) for t in alone[:3]], *[(1, t) for t in alone[3:]]]
+    table = spark.createDataFrame(rows, "doc_id long, text string").repartition(3)
+    found = {r.text: r.doc_id for r in near_copies.drop_near_copies(table).collect()}
+    assert len(found) == 9 and set(alone) < set(found) and found[mixed[1]] == 2
+    assert len(set(nameless) & set(found)) == len(set(shared) & set(found)) == 1
+    marked = near_copies.near_copy_components(table).collect()
+    assert sum(r.kept for r in marked) == 9 and sum(r.component_id is None for r in marked) == 5
+
+
 def test_repeated_passages(docs, empty):
     found = {(r.doc_id, r.text): r for r in line_windows.remove_repeated_lines(docs).collect()}
     by_id = {i: r for (i, _), r in found.items()}
