@@ -1,9 +1,10 @@
 """Secrets in texts: fixed patterns, and a conditional random field that finds more of their like.
 
 The field tags words as begin, inside or outside of a secret.  Its features
-are the word's shape, the words before it, and how many odd words the text
-has.  A word without a digit and without "=" is always outside, so Viterbi
-decoding only has to go through the runs of other words.
+are the word's shape, the words on both sides, and how many odd words the text
+has.  Odd words are those that could be a secret: they have a digit, "=" or a
+capital behind a small letter, or are long.  All others are always outside, so
+Viterbi decoding only has to go through the runs of odd words.
 
 It is trained on what the patterns find in a sample of the same texts, so it
 learns what stands where assigned secrets and access keys do.
@@ -27,6 +28,11 @@ from doctables.llm.words import owners, read_words
 #: Texts that train the field: as many with a likely secret as without, those with the smallest hashes.
 TRAINING_TEXTS = 1000
 
+#: Characters from which on any word could be a secret; the patterns ask as many of an assigned value.
+LONG = 12
+
+#: Letters that stand for digits where the field learns secrets of letters alone.
+_LETTERS = str.maketrans("0123456789", "qWeRtYuIoP")
 _NAMES = ("passw", "secret", "token", "api")
 _ASSIGN = re.compile(r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", re.IGNORECASE | re.ASCII)
 _ACCESS = re.compile(r"AKIA[A-Z0-9]{14,}")
@@ -43,7 +49,7 @@ def pattern_spans(text: str) -> tuple[list[Span], list[tuple[int, int]]]:
     spans, values = [], []
     if any(name in text.lower() for name in _NAMES):
         for m in _ASSIGN.finditer(text):
-            if len(m[2]) >= 12:
+            if len(m[2]) >= LONG:
                 spans.append((m.start(), 0, m.end()))
                 values.append(m.span(2))
     for m in _ACCESS.finditer(text):
@@ -53,36 +59,68 @@ def pattern_spans(text: str) -> tuple[list[Span], list[tuple[int, int]]]:
     return spans, values
 
 
-def _features(word: str, before: str, odd: int, words: int) -> list[float]:
-    """Names such as "password" are left to the patterns, so that the field learns what else marks a secret."""
-    n = len(word)
-    digits, upper, lower = (sum(map(kind, word)) for kind in (str.isdigit, str.isupper, str.islower))
-    turns = sum([a.isdigit() != b.isdigit() for a, b in zip(word, word[1:])])
-    return [1.0, min(n, 60) / 20, digits / n, upper / n, lower / n, (n - digits - upper - lower) / n, turns / n,
-            n >= 12, digits > 0 < upper + lower, digits == n, "=" in word, "@" in word or "/" in word or "." in word[:-1],
-            before[-1:] in ("=", ":"),
-            np.log1p(odd), odd / words]
-
-
 class OddWords:
-    """Words with a digit or "=" of many texts: spans in characters, runs of neighbours, and features."""
+    """Words of many texts that could be secrets: spans in characters, runs of neighbours, and features."""
 
     def __init__(self, texts: list[str]):
         words = read_words(texts)
-        data = words.data
-        sums = np.append(0, np.cumsum(((data >= 48) & (data <= 57)) | (data == 61)))
-        odd = np.flatnonzero(sums[words.end] > sums[words.start])
-        chars = np.append(0, np.cumsum((data & 0xC0) != 0x80))
-        self.text = owners(words.first)[odd]
+        data, start, end = words.data, words.start, words.end
+        sums = lambda flags: np.append(0, np.cumsum(flags, dtype=np.int64))
+        total = lambda flags: (lambda s: s[end] - s[start])(sums(flags))
+        # Between the characters of a word, its first byte has none before it.
+        turns = lambda flags: (lambda s: s[end] - s[start + 1])(sums(np.append(False, flags)))
+        digit, upper, lower = ((data >= ord(a)) & (data <= ord(b)) for a, b in ("09", "AZ", "az"))
+        chars = sums((data & 0xC0) != 0x80)
+        size, digits, equals = chars[end] - chars[start], total(digit), total(data == ord("="))
+        rises = turns(lower[:-1] & upper[1:])
+        is_odd = (digits > 0) | (equals > 0) | (rises > 0) | (size >= LONG)
+        odd = np.flatnonzero(is_odd)
+        owner = owners(words.first)
+        self.text = owner[odd]
         base = chars[words.text_start[self.text]]
-        self.start, self.end = chars[words.start[odd]] - base, chars[words.end[odd]] - base
+        self.start, self.end = chars[start[odd]] - base, chars[end[odd]] - base
         new = np.ones(len(odd), bool)
         new[1:] = (np.diff(odd) > 1) | (np.diff(self.text) > 0)
         self.first = np.append(np.flatnonzero(new), len(odd))
-        count, total = np.bincount(self.text, minlength=len(texts)), np.diff(words.first)
-        word = lambda i, t: data[words.start[i]:words.end[i]].tobytes().decode() if i >= words.first[t] else ""
-        self.features = np.array([_features(word(i, t), word(i - 1, t), count[t], total[t])
-                                  for i, t in zip(odd.tolist(), self.text.tolist())], float).reshape(-1, len(_features("0", "", 0, 1)))
+
+        capitals, small = total(upper), total(lower)
+        inner = sums(data == ord("."))
+        joined = (total((data == ord("@")) | (data == ord("/"))) > 0) | (inner[end - 1] > inner[start])
+        shape = np.column_stack([
+            np.minimum(size, 60) / 20, digits / size, capitals / size, small / size, (size - digits - capitals - small) / size,
+            turns(digit[:-1] != digit[1:]) / size, rises / size, size >= LONG, (digits > 0) & (capitals + small > 0), digits == size,
+            equals > 0, joined])
+        assigns = np.isin(data[end - 1], [ord("="), ord(":")])
+        around = np.column_stack([np.ones(len(size)), small == size, assigns])
+        beside = [np.where((owner.take(odd + i, mode="clip") == self.text)[:, None] & ((odd + i >= 0) & (odd + i < len(owner)))[:, None],
+                           around.take(odd + i, axis=0, mode="clip"), 0) for i in (-1, 1)] if len(odd) else [around, around]
+        count, of = np.bincount(self.text, minlength=len(texts))[self.text], np.diff(words.first)[self.text]
+        self.features = np.column_stack([np.ones(len(odd)), shape[odd], *[x[:len(odd)] for x in beside], np.log1p(count), count / of])
+
+
+def _lettered(text: str, values: list[tuple[int, int]]) -> str:
+    """The text with letters for the digits of these values."""
+    for a, b in values:
+        text = text[:a] + text[a:b].translate(_LETTERS) + text[b:]
+    return text
+
+
+def training_words(texts: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Labels and features of the odd words of ``texts``, and where each run of them begins.
+
+    Most secrets have digits, which alone would then tell them.  So texts
+    with a secret come a second time, with letters for its digits.
+    """
+    values = [pattern_spans(t)[1] for t in texts]
+    again = [i for i, own in enumerate(values) if own]
+    odd = OddWords([*texts, *[_lettered(texts[i], values[i]) for i in again]])
+    labels = np.zeros(len(odd.text), np.int8)
+    for t, i in enumerate([*range(len(texts)), *again]):
+        a, b = np.searchsorted(odd.text, (t, t + 1))
+        for start, end in values[i]:
+            within = a + np.flatnonzero((odd.end[a:b] > start) & (odd.start[a:b] < end))
+            labels[within[:1]], labels[within[1:]] = 1, 2
+    return labels, odd.features, odd.first
 
 
 def train_secret_tags(docs: DataFrame, *, text: str = "text") -> crf.Chain | None:
@@ -95,14 +133,10 @@ def train_secret_tags(docs: DataFrame, *, text: str = "text") -> crf.Chain | Non
 
     def label(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for _, texts in portions(batches, "text", 1 << 20):
-            odd = OddWords(texts)
-            labels = np.zeros(len(odd.text), np.int8)
-            for t, value in [(t, v) for t, own in enumerate(texts) for v in pattern_spans(own)[1]]:
-                within = np.flatnonzero((odd.text == t) & (odd.end > value[0]) & (odd.start < value[1]))
-                labels[within[:1]], labels[within[1:]] = 1, 2
-            runs = list(zip(odd.first.tolist(), odd.first[1:].tolist()))
+            labels, features, first = training_words(texts)
+            runs = list(zip(first.tolist(), first[1:].tolist()))
             yield pa.record_batch({"labels": pa.array([labels[a:b].tobytes() for a, b in runs], pa.binary()),
-                                   "features": pa.array([odd.features[a:b].tobytes() for a, b in runs], pa.binary())})
+                                   "features": pa.array([features[a:b].tobytes() for a, b in runs], pa.binary())})
 
     found = sorted((bytes(r.labels), bytes(r.features)) for r in some.select("text").mapInArrow(label, "labels binary, features binary").collect())
     labels = np.frombuffer(b"".join([x for x, _ in found]), np.int8)

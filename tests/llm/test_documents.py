@@ -216,6 +216,17 @@ def test_secrets(spark, docs, empty):
     assert secret_tags.find_secrets(docs, field).count() == docs.count() and secret_tags.find_secrets(empty, field).count() == 0
 
 
+def test_secrets_of_letters_alone(spark):
+    draw = random.Random(3)
+    # All of these credentials are made up for the test.
+    secret = lambda: "".join(draw.choices("0123456789abcdefghijkXYZ", k=24))
+    rows = [(i, f'{_prose(i, 20)} Token: "{secret()}", {_prose(5000 + i, 9)} unquestionably iPhone 4711 {_prose(i + 1, 5)}') for i in range(200)]
+    field = secret_tags.train_secret_tags(spark.createDataFrame(rows, "doc_id long, text string"))
+    text = f'{_prose(5, 8)} credential: "qWeRtYuIoPaSdFgHjKlZ", {_prose(6, 8)} incomprehensible McDonald {_prose(7, 8)}'
+    found = secret_tags.find_secrets(spark.createDataFrame([(1, text)], "doc_id long, text string"), field).first().secrets
+    assert [(s.kind, text[s.start:s.end]) for s in found] == [("tagged", "qWeRtYuIoPaSdFgHjKlZ")]
+
+
 def test_word_pairs_predict_held_out_texts(spark, docs, empty):
     follows = {w: [_prose(n * 7 + k, 1) for k in range(3)] for n, w in enumerate(_prose(1, 40).split(" "))}
     draw = random.Random(2)
