@@ -28,6 +28,8 @@ from doctables.llm.words import owners, read_words
 #: Texts that train the field: as many with a likely secret as without, those with the smallest hashes.
 TRAINING_TEXTS = 1000
 
+#: Odd words of each text that train the field, those at secrets first; all texts are scanned whole.
+TRAINING_WORDS = 200
 #: Characters from which on any word could be a secret; the patterns ask as many of an assigned value.
 LONG = 12
 
@@ -106,7 +108,7 @@ def _lettered(text: str, values: list[tuple[int, int]]) -> str:
 
 
 def training_words(texts: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Labels and features of the odd words of ``texts``, and where each run of them begins.
+    """Labels and features of up to ``TRAINING_WORDS`` odd words of each text, and where each run of them begins.
 
     Most secrets have digits, which alone would then tell them.  So texts
     with a secret come a second time, with letters for its digits.
@@ -120,7 +122,14 @@ def training_words(texts: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray
         for start, end in values[i]:
             within = a + np.flatnonzero((odd.end[a:b] > start) & (odd.start[a:b] < end))
             labels[within[:1]], labels[within[1:]] = 1, 2
-    return labels, odd.features, odd.first
+    near = np.convolve(np.append(labels > 0, False), [1, 1, 1])[1:-2] > 0
+    order = np.lexsort((~near, labels == 0, odd.text))
+    place = np.arange(len(order)) - np.searchsorted(odd.text, odd.text)
+    taken = np.sort(order[place < TRAINING_WORDS])
+    run = np.searchsorted(odd.first, taken, side="right")
+    new = np.ones(len(taken), bool)
+    new[1:] = (np.diff(taken) > 1) | (np.diff(run) > 0)
+    return labels[taken], odd.features[taken], np.append(np.flatnonzero(new), len(taken))
 
 
 def train_secret_tags(docs: DataFrame, *, text: str = "text") -> crf.Chain | None:

@@ -227,6 +227,13 @@ def test_secrets_of_letters_alone(spark):
     assert [(s.kind, text[s.start:s.end]) for s in found] == [("tagged", "qWeRtYuIoPaSdFgHjKlZ")]
 
 
+def test_long_texts_give_few_training_words():
+    # The credential is made up for the test.
+    text = f'{"4711 word " * 3000} 12 {"13 " * 3000} token = "{"a1B2" * 6}" end'
+    labels, features, first = secret_tags.training_words([text, "no 1 here", ""])
+    assert len(labels) == len(features) == first[-1] == 2 * secret_tags.TRAINING_WORDS + 1 and sum(labels > 0) == 2
+
+
 def test_word_pairs_predict_held_out_texts(spark, docs, empty):
     follows = {w: [_prose(n * 7 + k, 1) for k in range(3)] for n, w in enumerate(_prose(1, 40).split(" "))}
     draw = random.Random(2)
