@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from doctables.catalog import read_table
-from doctables.llm import (curriculum, exact_copies, interpolated_lm, line_quality, line_windows, near_copies, secret_tags,
+from doctables.llm import (curriculum, exact_copies, interpolated_lm, line_quality, line_windows, near_copies, phrases, secret_tags,
                            sentence_pieces, sequence_files, spot_signatures, token_counts)
 from doctables.llm.batches import shared_folder
 from doctables.llm.neighbours import with_next
@@ -102,3 +102,8 @@ def edit_fingerprints(spark: SparkSession, tables_dir: str) -> DataFrame:
                        spot_signatures.written("changed").alias("edited_fingerprint"),
                        spot_signatures.likeness("own", "changed").alias("near_edited"),
                        spot_signatures.likeness("own", "next.own").alias("near_next"))
+
+
+def collocations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 2,000 phrases of each language whose words most belong together."""
+    return phrases.collocations(read_table(spark, tables_dir, "documents"))

@@ -33,7 +33,7 @@ def with_signatures(frame: DataFrame, text: str, name: str) -> DataFrame:
 
     Letter case and punctuation don't count.  A text too short for a signature
     has its whole sequence of words as the only one; a text without words, or
-    null, has none.
+    null, has none.  Columns named ``spot_words`` and ``spot_content`` are lost.
     """
     common = lambda word: word.isin(COMMON_WORDS)
     words = F.filter(F.split(F.lower(F.coalesce(text, F.lit(""))), r"[^\p{L}\p{M}\p{N}]+"), lambda w: w != "")
