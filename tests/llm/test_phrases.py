@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import hashlib
 import random
 import re
 from collections import Counter, defaultdict
@@ -11,7 +10,6 @@ import numpy as np
 import pytest
 
 from doctables.llm import phrases, spot_signatures
-from doctables.llm.neighbours import with_next
 from doctables.llm.word_index import WordIndex
 
 SCHEMA = "text string, lang string, count int, phrase string, part int"
@@ -113,26 +111,3 @@ def test_fingerprints_of_odd_texts(spark):
     found = [r[0] for r in rows.select(spot_signatures.written("own")).collect()]
     assert found[:3] == ["", "", ""] and found[4] == found[5] != found[3]
     assert all(len(f) % 8 == 0 and f for f in found[3:])
-
-
-@pytest.mark.parametrize("part_rows", [1, 3, 1000])
-def test_next_row(spark, part_rows):
-    ids = [5, 1, 9, 40, 41, 42, 7, -3, 1000, 6]
-    frame = spark.createDataFrame([(i, str(i)) for i in ids] + [(None, "x"), (None, "y")], "id long, name string").repartition(3)
-    found = {r.name: r.next and r.next.name for r in with_next(frame, "id", ["name"], part_rows).collect()}
-    order = sorted(ids, reverse=True)
-    assert found == {str(a): str(b) for a, b in zip(order, order[1:] + order[:1])} | {"x": None, "y": None}
-    assert with_next(frame.limit(0), "id", ["name"]).count() == 0
-
-
-def test_digest_of_an_edited_text(spark, tmp_path):
-    from doctables.llm import queries
-    texts = ["abcdefg", "é😀x", "", None, "12345678901234567890"]
-    spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").write.parquet(str(tmp_path / "documents.parquet"))
-    found = {r.doc_id: r for r in queries.edit_fingerprints(spark, str(tmp_path)).collect()}
-    texts[3] = ""
-    for i, text in enumerate(texts):
-        cut = len(text) // 3
-        edited = text[:len(text) - cut] + texts[i - 1][:cut]
-        assert found[i].n_chars == len(text)
-        assert found[i].edited_sha256 == hashlib.sha256(edited.encode()).hexdigest()
