@@ -25,7 +25,7 @@ from doctables.llm.words import mixed, span_codes
 from doctables.session import materialize
 
 #: Characters of one language that are indexed together.
-INDEXED = 1 << 23
+INDEXED = 1 << 22
 #: Bits of the map of frequent pairs: 16 MB, at any size of the corpus.
 PAIR_BITS = 1 << 27
 #: Bits that Spark's bitmap functions put in one row.
