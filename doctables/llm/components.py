@@ -13,17 +13,18 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
     Each round links the neighbours of every node to the smallest of them,
     first the larger and then the smaller neighbours, until each component
-    is a star.  Minima are aggregated before they are joined back, so a node
-    with very many neighbours is no burden to one task.
+    is a star.  The minima are stored before they are joined back: a join of
+    two plain tables is one whose hot keys Spark splits over several tasks,
+    so that a node may have very many neighbours.
     """
     pairs = materialize(edges.where("a <> b").select(F.greatest("a", "b").alias("u"), F.least("a", "b").alias("v")).distinct())
     seen = None
     while True:
         both = pairs.select("u", "v").union(pairs.select(F.col("v").alias("u"), F.col("u").alias("v")))
-        least = both.groupBy("u").agg(F.least(F.min("v"), F.first("u")).alias("m"))
+        least = materialize(both.groupBy("u").agg(F.least(F.min("v"), F.first("u")).alias("m")))
         larger = both.join(least, "u").where("v > u").select(F.col("v").alias("u"), F.col("m").alias("v"))
-        larger = larger.where("u <> v").distinct()
-        least = larger.groupBy("u").agg(F.min("v").alias("m"))
+        larger = materialize(larger.where("u <> v").distinct())
+        least = materialize(larger.groupBy("u").agg(F.min("v").alias("m")))
         smaller = larger.join(least, "u").select(F.col("v").alias("u"), F.col("m").alias("v"))
         pairs = materialize(smaller.union(least.select("u", F.col("m").alias("v"))).where("u <> v").distinct())
         state = pairs.agg(F.count("*"), F.sum(F.xxhash64("u", "v").cast("decimal(38,0)"))).first()
