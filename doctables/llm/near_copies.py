@@ -19,7 +19,7 @@ from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from doctables.llm.batches import portions
@@ -31,6 +31,8 @@ from doctables.session import materialize
 SKETCH = 128
 #: Documents compared with one another in one task; larger nodes and groups are dealt over several.
 TOGETHER = 4096
+#: Bytes of shingle sets compared with one another in one task, apart from larger single sets.
+TOGETHER_BYTES = 1 << 26
 #: Standard deviations of a sketch's estimate that a pair may lie below the wanted similarity.
 SLACK = 4.0
 
@@ -95,18 +97,21 @@ def _links(codes: pa.ChunkedArray, roots: np.ndarray) -> pa.Table:
     return pa.table({"a": codes[linked], "b": codes[roots[linked]]})
 
 
-def _dealt(members: DataFrame, group: str) -> DataFrame:
-    """Split groups of over ``TOGETHER`` members into parts, such that any two members meet in a pair of parts.
+def _dealt(members: DataFrame, group: str, size: Column | None = None) -> DataFrame:
+    """Split large groups into parts, such that any two members meet in a pair of parts.
 
-    Adds ``meeting``.  Groups with one member are left out.
+    Groups are large with over ``TOGETHER`` members, or if their ``size``
+    comes to over ``TOGETHER_BYTES``.  Adds ``meeting``.  Groups with one
+    member are left out.
     """
-    sizes = members.groupBy(group).agg(F.count("*").alias("members")).where("members > 1")
-    rows = members.join(sizes, group).withColumn("parts", F.ceil(F.col("members") / (TOGETHER // 2)).cast("int"))
+    sizes = members.groupBy(group).agg(F.count("*").alias("members"), F.sum(F.lit(0) if size is None else size).alias("bytes")).where("members > 1")
+    share = F.greatest(F.col("members") / TOGETHER, F.col("bytes") / TOGETHER_BYTES)
+    rows = members.join(sizes, group).withColumn("parts", F.when(share <= 1, 1).otherwise(F.ceil(2 * share)).cast("int"))
     rows = rows.withColumn("part", F.pmod(F.xxhash64("code"), F.col("parts")).cast("int"))
-    other = F.explode(F.when(F.col("members") <= TOGETHER, F.array(F.lit(-1))).otherwise(F.sequence(F.lit(0), F.col("parts") - 1)))
+    other = F.explode(F.when(F.col("parts") == 1, F.array(F.lit(-1))).otherwise(F.sequence(F.lit(0), F.col("parts") - 1)))
     rows = rows.withColumn("other", other)
     return rows.withColumn("meeting", F.when(F.col("other") < 0, F.lit("")).otherwise(
-        F.concat_ws(" ", F.least("part", "other"), F.greatest("part", "other")))).drop("members", "parts", "part", "other")
+        F.concat_ws(" ", F.least("part", "other"), F.greatest("part", "other")))).drop("members", "bytes", "parts", "part", "other")
 
 
 def _components(docs: DataFrame, text: str, identifier: str, percent: int, length: int, trees: int, depth: int) -> DataFrame:
@@ -164,7 +169,7 @@ def _components(docs: DataFrame, text: str, identifier: str, percent: int, lengt
     wanted = groups.join(sets.select("code", "place"), "code").select("code", "group", F.col("place.id").alias("of"), F.col("place.same").alias("hash"))
     members = rows.join(wanted, F.col("id").eqNullSafe(F.col("of")) & (F.col("same") == F.col("hash"))).select("code", "group", "text")
     members = members.mapInArrow(full_sets, "code long, group long, shingles binary").dropDuplicates(["code"])
-    links = _dealt(members, "group").groupBy("group", "meeting").applyInArrow(compare_sets, "a long, b long")
+    links = _dealt(members, "group", F.octet_length("shingles")).groupBy("group", "meeting").applyInArrow(compare_sets, "a long, b long")
     linked = connected_components(links).withColumnRenamed("node", "code")
 
     smallest = linked.join(sets.select("code", "place"), "code").groupBy("root").agg(F.min("place").alias("first"))
