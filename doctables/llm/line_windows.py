@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from doctables.llm.frames import numbered
+from doctables.session import materialize
 
 
 def remove_repeated_lines(docs: DataFrame, *, text: str = "text", identifier: str = "doc_id", lines: int = 3,
@@ -44,7 +45,8 @@ def remove_repeated_lines(docs: DataFrame, *, text: str = "text", identifier: st
 
     windows = full.select("id", "same", F.explode(F.concat(*[runs(n) for n in range(1, lines + 1)])).alias("w")).select("id", "same", "w.*")
 
-    first = windows.groupBy("code", "code2").agg(F.min(F.struct("id", "same", "at")).alias("first"), F.count("*").alias("n")).where("n > 1")
+    # Stored, so that Spark can split the join at passages that are very common.
+    first = materialize(windows.groupBy("code", "code2").agg(F.min(F.struct("id", "same", "at")).alias("first"), F.count("*").alias("n")).where("n > 1"))
     later = windows.join(first, ["code", "code2"]).where(~F.struct("id", "same", "at").eqNullSafe(F.col("first")))
     # Where a passage repeats at once, as in equal lines, the lines of its first occurrence stay.
     own = F.col("id").eqNullSafe(F.col("first.id")) & (F.col("same") == F.col("first.same"))
@@ -54,6 +56,7 @@ def remove_repeated_lines(docs: DataFrame, *, text: str = "text", identifier: st
 
     out = rows.alias("d").join(removed.alias("r"), F.col("d.id").eqNullSafe(F.col("r.id")) & (F.col("d.same") == F.col("r.same")), "left")
     gone = F.coalesce("r.removed", F.array().cast("array<int>"))
-    left = F.filter(F.split("d.text", "\n"), lambda line, i: ~F.array_contains(gone, i))
-    return out.select(F.col("d.id").alias(identifier), F.coalesce(F.size(F.split("d.text", "\n")), F.lit(0)).alias("n_lines"),
-                      gone.alias("removed"), F.when(F.col("r.removed").isNull(), F.col("d.text")).otherwise(F.array_join(left, "\n")).alias(text))
+    out = out.select("d.id", "d.text", gone.alias("removed"), F.split("d.text", "\n").alias("lines"))
+    numbers = F.when(F.size("removed") > 0, F.array_except(F.sequence(F.lit(0), F.size("lines") - 1), "removed"))
+    left = F.array_join(F.transform(numbers, lambda i: F.get("lines", i)), "\n")
+    return out.select(F.col("id").alias(identifier), F.coalesce(F.size("lines"), F.lit(0)).alias("n_lines"), "removed", F.coalesce(left, "text").alias(text))
