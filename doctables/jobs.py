@@ -414,6 +414,13 @@ def coco_targets(spark: SparkSession, root: str) -> DataFrame:
     return datasets.coco_targets(coco.parsed_documents(Tables(spark, root).coco_files))
 
 
+def coco_training_targets(spark: SparkSession, root: str) -> DataFrame:
+    """Training targets from COCO annotation deliveries, with a random flip, crop and size for each image."""
+    from .operators import datasets
+    from .sources import coco
+    return datasets.coco_training_targets(coco.parsed_documents(Tables(spark, root).coco_files))
+
+
 def annotations_by_area(spark: SparkSession, root: str) -> DataFrame:
     """Validation annotations per category inside an area range."""
     from .operators import datasets
@@ -484,6 +491,15 @@ def evaluate_detection_ap(spark: SparkSession, root: str) -> DataFrame:
     return de.average_precision(curves, truth)
 
 
+def evaluate_structure_ap(spark: SparkSession, root: str) -> DataFrame:
+    """COCO summary of the structure model's slots against annotated tables, by box size and detection limit."""
+    from .operators import coco_summary
+    t = Tables(spark, root)
+    truth = _structure_truth(t).withColumnsRenamed({"crop_id": "image_id", "obj_idx": "target_idx"})
+    preds = slots.foreground_slots(t.structure_slots).withColumnsRenamed({"crop_id": "image_id", "label_idx": "class_idx"})
+    return coco_summary.coco_summary(preds, truth)
+
+
 def precision_recall_curve(spark: SparkSession, root: str) -> DataFrame:
     """Precision, score and F1 at each recall point at IoU 0.5."""
     from .operators import detection_eval as de
