@@ -52,6 +52,13 @@ def checkpoint_dir(spark: SparkSession, fallback: str | None = None) -> str:
     return spark.sparkContext.getCheckpointDir() or fallback
 
 
+def own_folder(spark: SparkSession) -> str:
+    """A new temporary folder, for sessions that run in one process only; executors elsewhere could not reach it."""
+    if not spark.sparkContext.master.startswith("local[") and spark.sparkContext.master != "local":
+        raise RuntimeError("spark.checkpoint.dir must name a folder that driver and executors share")
+    return tempfile.mkdtemp(prefix="doctables-")
+
+
 def shared_root(spark: SparkSession) -> str:
     """The configured checkpoint folder itself, for what later sessions resume.
 
@@ -60,7 +67,7 @@ def shared_root(spark: SparkSession) -> str:
     new temporary one, which later sessions don't find.
     """
     configured = spark.sparkContext.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
-    folder = checkpoint_dir(spark, fallback=None if configured else tempfile.mkdtemp(prefix="doctables-"))
+    folder = checkpoint_dir(spark, fallback=None if configured else own_folder(spark))
     return folder.rstrip("/").rpartition("/")[0]
 
 

@@ -33,6 +33,13 @@ def latest_replies(replies: DataFrame) -> DataFrame:
             .select("image_id", "r.reply_id", "r.prompt", "r.response"))
 
 
+def newest_replies(replies: DataFrame) -> DataFrame:
+    """The rows that :func:`latest_replies` takes, with all their columns, for tables that later replies are merged into."""
+    rest = [c for c in replies.columns if c != "image_id"]
+    return (replies.groupBy("image_id").agg(F.max_by(F.struct(*rest), F.struct("received_at", "reply_id")).alias("r"))
+            .select("image_id", "r.*").select(*replies.columns))
+
+
 def clean_response(response, prompt) -> F.Column:
     """Remove the echoed prompt and special tokens, then strip."""
     text = F.replace(response, prompt, F.lit(""))

@@ -4,10 +4,12 @@ from __future__ import annotations
 
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
+from doctables import jobs, streaming
 from doctables.sources import markup, ocr
-from doctables.streaming.upserts import read_result, run_upsert_stream, stream_table
+from doctables.streaming.upserts import apply_batch, read_result, run_upsert_stream, stream_table
 
 
 def _parts(df, folder, n):
@@ -29,12 +31,12 @@ def test_page_tokens_stream_equals_batch(spark, small_dir, scratch):
     src = os.path.join(scratch, "in")
     _parts(repeated, src, 4)
     base = os.path.join(scratch, "out")
-    run_upsert_stream(_stream(spark, src, words.schema), "image_id", base, ocr.page_tokens).awaitTermination()
+    run_upsert_stream(_stream(spark, src, words.schema), "image_id", base, ocr.page_tokens, ocr.latest_run).awaitTermination()
     got = read_result(spark, base, ocr.TOKEN_COLUMNS)
     want = ocr.page_tokens(words)
     assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
     # A restart with nothing new leaves the result as it is.
-    run_upsert_stream(_stream(spark, src, words.schema), "image_id", base, ocr.page_tokens).awaitTermination()
+    run_upsert_stream(_stream(spark, src, words.schema), "image_id", base, ocr.page_tokens, ocr.latest_run).awaitTermination()
     assert read_result(spark, base, ocr.TOKEN_COLUMNS).count() == want.count()
 
 
@@ -47,7 +49,7 @@ def test_markup_stream_late_versions(spark, odd_dir, scratch):
         rows.where(F.col("version") == v).coalesce(1).write.parquet(os.path.join(src, f"v{i}"))
     base = os.path.join(scratch, "out")
     run_upsert_stream(_stream(spark, src, rows.schema), "table_id", base,
-                      markup.current_table_markup).awaitTermination()
+                      markup.current_table_markup, markup.newest_versions).awaitTermination()
     got = read_result(spark, base, markup.MARKUP_COLUMNS)
     want = markup.current_table_markup(rows)
     assert ordered.count() == rows.count()
@@ -72,3 +74,37 @@ def test_table_in_one_file_streams_too(spark, tiny_dir, scratch):
     run_upsert_stream(source, "table_id", scratch, markup.current_table_markup).awaitTermination()
     wanted = markup.current_table_markup(spark.read.parquet(f"{tiny_dir}/table_markup.parquet"))
     assert read_result(spark, scratch, markup.MARKUP_COLUMNS).count() == wanted.count() > 0
+
+
+def test_replayed_batch_changes_nothing(spark, odd_dir, scratch):
+    rows = spark.read.parquet(f"{odd_dir}/table_markup.parquet")
+    parts = [rows.where(F.col("version") == v) for v in (2, 1, 3)]
+    merge = lambda i: apply_batch(parts[i], i, "table_id", scratch, markup.current_table_markup, markup.newest_versions)
+    for i in (0, 1, 1, 2, 2):  # a batch that was stopped runs again under its number
+        merge(i)
+    want = markup.current_table_markup(parts[0].union(parts[1]).union(parts[2]))
+    got = read_result(spark, scratch, markup.MARKUP_COLUMNS)
+    assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
+    # What is kept does not grow with the history: two slots of the newest versions.
+    assert spark.read.parquet(f"{scratch}/state").where("not is_mark").count() <= 2 * markup.newest_versions(rows).count()
+
+
+def test_rewritten_table_is_noticed(spark, odd_dir, scratch):
+    rows = spark.read.parquet(f"{odd_dir}/table_markup.parquet")
+    run = lambda: {(r.table_id, r.origin, r.version) for r in streaming.stream_markup_merge(spark, scratch).collect()}
+    want = lambda part: {(r.table_id, r.origin, r.version) for r in markup.current_table_markup(part).collect()}
+    path, first, second = os.path.join(scratch, "table_markup.parquet"), rows.where("table_id % 2 = 0"), rows.where("table_id % 2 = 1")
+    first.coalesce(1).write.parquet(path)
+    assert run() == want(first)
+    second.where("version = 1").coalesce(1).write.mode("append").parquet(path)
+    assert run() == want(first.union(second.where("version = 1"))) == run()
+    second.coalesce(1).write.mode("overwrite").parquet(path)
+    assert run() == want(second)
+
+
+@pytest.mark.parametrize("stream, batch", [(streaming.stream_page_tokens, jobs.page_tokens), (streaming.stream_layout_boxes, jobs.layout_table_boxes)])
+def test_streams_equal_their_batch_jobs(spark, tiny_dir, stream, batch):
+    got, want = stream(spark, tiny_dir), batch(spark, tiny_dir)
+    assert sorted(got.columns) == sorted(want.columns)
+    got = got.select(*want.columns)
+    assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0 < got.count()
