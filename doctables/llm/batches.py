@@ -2,13 +2,12 @@
 
 from __future__ import annotations
 
-import tempfile
 from collections.abc import Iterable, Iterator
 
 import pyarrow as pa
 from pyspark.sql import SparkSession
 
-from doctables.session import checkpoint_dir
+from doctables.session import checkpoint_dir, own_folder
 
 #: Characters of text that a Python worker handles at once, apart from longer single texts.
 PORTION = 1 << 22
@@ -35,8 +34,8 @@ def portions(batches: Iterable[pa.RecordBatch], text: str, most: int = PORTION)
 def shared_folder(spark: SparkSession) -> str:
     """The folder that driver and executors share: the session's checkpoint folder.
 
-    Only a session without one, as on a single machine, gets a new temporary folder.
+    A session without one gets a new temporary folder if it runs in one process, and an error otherwise.
     """
     if not spark.sparkContext.getCheckpointDir() and not spark.conf.get("spark.checkpoint.dir", None):
-        return checkpoint_dir(spark, fallback=tempfile.mkdtemp(prefix="doctables-"))
+        return checkpoint_dir(spark, fallback=own_folder(spark))
     return checkpoint_dir(spark)
