@@ -110,6 +110,13 @@ def fuse_detections(spark: SparkSession, root: str) -> DataFrame:
     return _fused(Tables(spark, root))
 
 
+def detect_with_snapping(spark: SparkSession, root: str) -> DataFrame:
+    """Both detectors fused per page, the layout model's boxes widened to white space first."""
+    from .operators import pixels
+    t = Tables(spark, root)
+    return detection.fuse_detections(pixels.snapped_table_boxes(layout.parse_replies(t.layout_replies), t.scans), _decoded(t))
+
+
 def crop_windows(spark: SparkSession, root: str) -> DataFrame:
     """Padded, clamped crop window of every fused detection."""
     t = Tables(spark, root)

@@ -63,16 +63,8 @@ def parse_replies(replies: DataFrame) -> DataFrame:
         F.col(names[4]).alias("label"))
 
 
-def layout_table_boxes(parsed: DataFrame, page_sizes: DataFrame,
-                       table_label: str = "tab", score: float = 0.95) -> DataFrame:
-    """Table items in page pixels, each separated from the previous table box.
-
-    Fractions refer to the centred square of side ``S = max(W, H)``.  In item
-    order, a box overlapping the previous adjusted box starts at that box's
-    bottom; this carries state from box to box, so it is a fold over each
-    page's (few) table items.  The square offsets are then removed, the box
-    clamped to the page, and empty boxes dropped.
-    """
+def square_boxes(parsed: DataFrame, page_sizes: DataFrame, table_label: str = "tab") -> DataFrame:
+    """Table items in pixels of the square of side ``S = max(width, height)`` that the page is centred in, one or more each way."""
     tabs = (parsed.where(F.col("label") == table_label)
             .join(page_sizes, "image_id")
             .withColumn("S", F.greatest("width", "height")))
@@ -83,8 +75,24 @@ def layout_table_boxes(parsed: DataFrame, page_sizes: DataFrame,
     tabs = tabs.select("image_id", "elem_idx", "width", "height", "S",
                        scaled("fx1").alias("x1"), scaled("fy1").alias("y1"),
                        scaled("fx2").alias("x2"), scaled("fy2").alias("y2"))
-    tabs = (tabs.withColumn("x2", F.when(F.col("x2") <= F.col("x1"), F.col("x1") + 1).otherwise(F.col("x2")))
+    return (tabs.withColumn("x2", F.when(F.col("x2") <= F.col("x1"), F.col("x1") + 1).otherwise(F.col("x2")))
             .withColumn("y2", F.when(F.col("y2") <= F.col("y1"), F.col("y1") + 1).otherwise(F.col("y2"))))
+
+
+def layout_table_boxes(parsed: DataFrame, page_sizes: DataFrame,
+                       table_label: str = "tab", score: float = 0.95) -> DataFrame:
+    """Table items in page pixels, each separated from the previous table box."""
+    return separated_boxes(square_boxes(parsed, page_sizes, table_label), score)
+
+
+def separated_boxes(tabs: DataFrame, score: float = 0.95) -> DataFrame:
+    """Boxes of :func:`square_boxes` in page pixels, each separated from the previous one.
+
+    In item order, a box overlapping the previous adjusted box starts at that
+    box's bottom; this carries state from box to box, so it is a fold over each
+    page's (few) table items.  The square offsets are then removed, the box
+    clamped to the page, and empty boxes dropped.
+    """
     per_page = (tabs.groupBy("image_id", "width", "height", "S")
                 .agg(F.array_sort(F.collect_list(F.struct("elem_idx", "x1", "y1", "x2", "y2"))).alias("b")))
     box_type = "array<struct<elem_idx:int,x1:bigint,y1:bigint,x2:bigint,y2:bigint>>"
