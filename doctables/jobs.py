@@ -9,6 +9,8 @@ at the top so that every job derives them the same way.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,6 +18,7 @@ from .catalog import Tables
 from .operators import detection
 from .operators import grid as _grid
 from .operators import tokens as _tokens_ops
+from .session import shared_root
 from .sources import layout, markup, ocr, scans, slots, voc
 
 
@@ -355,6 +358,29 @@ def recognize_tables(spark: SparkSession, root: str) -> DataFrame:
     return _recognized(Tables(spark, root))[1]
 
 
+def export_recognition_json(spark: SparkSession, root: str) -> DataFrame:
+    """One JSON document per table crop with its objects, words, cells, renderings and confidence."""
+    from .plans import pipelines
+    t = Tables(spark, root)
+    return pipelines.recognition_documents(t.structure_slots, t.model_classes, _tokens(t))
+
+
+def export_figures(spark: SparkSession, root: str) -> DataFrame:
+    """The figures embedded in parsed pages, as named image files."""
+    from .operators import figures
+    t = Tables(spark, root)
+    return figures.figure_files(t.layout_elements, _registered(t))
+
+
+def annotation_lookup(spark: SparkSession, root: str) -> DataFrame:
+    """Larger spanning cells and projected headers of the files that table crops come from, by way of a stored index."""
+    from .operators import annotation_index
+    t = Tables(spark, root)
+    index = f"{shared_root(spark)}/annotation-index-{uuid.uuid4().hex}"
+    annotation_index.write_index(voc.classed_objects(t.voc_annotations, t.model_classes), index)
+    return annotation_index.find_annotations(spark, index, images=t.annotated_crops, categories=[4, 5], above=9216.0, below=1e10)
+
+
 def extract_tables(spark: SparkSession, root: str) -> DataFrame:
     """Pages with their words to recognised tables linked to their detections."""
     from .plans import pipelines

@@ -50,6 +50,36 @@ def detection_table(d: Detection) -> DataFrame:
             .join(d.pages.select("image_id", "stem"), "image_id"))
 
 
+def recognition_documents(structure_slots: DataFrame, model_classes: DataFrame, page_tokens: DataFrame) -> DataFrame:
+    """(crop_id, image_size, objects, tokens, document): all that recognition has on each crop, the document as JSON.
+
+    Objects, words, cells and renderings are gathered by crop, each on its own,
+    before they are joined, so none multiplies another.  Of several tables in a
+    crop, the document has the one with the lowest ``table_q``.
+    """
+    def gathered(rows: DataFrame, name: str, order: str, *fields) -> DataFrame:
+        items = F.array_sort(F.collect_list(F.struct(F.col(order).alias("at"), F.struct(*fields).alias("item"))))
+        return rows.groupBy("crop_id").agg(F.transform(items, lambda x: x["item"]).alias(name))
+
+    bbox = F.array("x1", "y1", "x2", "y2").alias("bbox")
+    crops = token_ops.crops_of(structure_slots)
+    objects = gathered(slots.decode_structure_slots(structure_slots, model_classes), "objects", "query_idx", "label", "score", bbox)
+    words = gathered(token_ops.crop_tokens(crops, page_tokens), "tokens", "span_num", "span_num", "text", bbox)
+    rec, summary = recognize_tables(structure_slots, model_classes, page_tokens)
+    first = summary.groupBy("crop_id").agg(F.min_by(F.struct("table_q", "html", "csv", "confidence"), "table_q").alias("t"))
+    first = first.select("crop_id", "t.*")
+    cells = gathered(rec.cells.join(first.select("crop_id", "table_q"), KEY, "left_semi"), "cells", "cell_idx",
+                     "row_nums", "column_nums", "is_header", "text", bbox)
+    whole = crops.select("crop_id", F.array(F.col("crop_width").cast("int"), F.col("crop_height").cast("int")).alias("image_size"))
+    for part in (objects, words, cells, first.drop("table_q")):
+        whole = whole.join(part, "crop_id", "left")
+    none = lambda part, name: F.coalesce(F.col(name), F.array().cast(part.schema[name].dataType)).alias(name)
+    whole = whole.select("crop_id", "image_size", none(objects, "objects"), none(words, "tokens"), none(cells, "cells"), F.coalesce("html", F.lit("")).alias("html"),
+                         F.coalesce("csv", F.lit("")).alias("csv"), F.coalesce("confidence", F.lit(0.0)).alias("confidence_score"))
+    document = F.to_json(F.struct(*whole.columns[1:]), {"ignoreNullFields": "false"})
+    return whole.select("crop_id", "image_size", "objects", "tokens", document.alias("document"))
+
+
 def recognize_tables(structure_slots: DataFrame, model_classes: DataFrame, page_tokens: DataFrame,
                      profile: str = "extract") -> tuple[structure.Recognition, DataFrame]:
     """Recognise every crop's tables; returns the recognition and one summary row per table."""

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 
 
 def write_named_files(files: DataFrame, out_dir: str) -> DataFrame:
-    """Write each ``content`` to ``out_dir/path``; returns (path, bytes) of what was written.
+    """Write each ``content``, text or bytes, to ``out_dir/path``; returns (path, bytes) of what was written.
 
     Paths are relative and must stay below ``out_dir``.  The returned frame
     is lazy: evaluating it performs the writes.
@@ -36,7 +36,7 @@ def write_named_files(files: DataFrame, out_dir: str) -> DataFrame:
                 parent, name = target.rsplit("/", 1)
                 filesystem.create_dir(parent, recursive=True)
                 tmp = f"{parent}/.{name}.{uuid.uuid4().hex}.tmp"
-                data = (content or "").encode("utf-8")
+                data = content.encode("utf-8") if isinstance(content, str) else bytes(content or b"")
                 with filesystem.open_output_stream(tmp) as out:
                     out.write(data)
                 filesystem.move(tmp, target)
