@@ -17,7 +17,7 @@ from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from doctables.llm import crf
@@ -137,8 +137,9 @@ def train_secret_tags(docs: DataFrame, *, text: str = "text") -> crf.Chain | Non
     frame, at = numbered(docs)
     rows = frame.select(F.col(at[text]).alias("text"), F.xxhash64(at[text]).alias("hash")).where(F.length("text") > 0)
     found = rows.select("hash", F.col("text").rlike(_LIKELY).alias("likely"))
-    few = [found.where(F.col("likely") == kind).orderBy("hash").limit(TRAINING_TEXTS).select("hash") for kind in (True, False)]
-    some = rows.join(F.broadcast(few[0].union(few[1]).distinct()), "hash").dropDuplicates(["hash"])
+    place = F.row_number().over(Window.partitionBy("likely").orderBy("hash"))
+    few = found.withColumn("place", place).where(F.col("place") <= TRAINING_TEXTS).select("hash").distinct()
+    some = rows.join(F.broadcast(few), "hash").dropDuplicates(["hash"])
 
     def label(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for _, texts in portions(batches, "text", 1 << 20):
