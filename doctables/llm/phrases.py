@@ -85,8 +85,9 @@ def _shards(batches: Iterable[pa.RecordBatch], spelled: bool) -> Iterator[tuple[
 
 
 def _pair_codes(lang: str, first: np.ndarray, second: np.ndarray) -> np.ndarray:
+    """Codes of 40 bits, which compress well; pairs that share one by chance only pass for more frequent."""
     own = mixed(np.frombuffer(lang.encode().ljust(8 * (len(lang.encode()) // 8 + 1), b"\0"), np.uint64)).sum()
-    return mixed(first * np.uint64(3) + mixed(second) + own) >> np.uint64(1)
+    return mixed(first * np.uint64(3) + mixed(second) + own) >> np.uint64(24)
 
 
 def count_phrases(docs: DataFrame, *, text: str = "text", lang: str = "lang", longest: int = 4, least: int = 30) -> DataFrame:
