@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from doctables.session import materialize
+from doctables.llm.batches import shared_folder
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -17,16 +19,24 @@ def connected_components(edges: DataFrame) -> DataFrame:
     two plain tables is one whose hot keys Spark splits over several tasks,
     so that a node may have very many neighbours.
     """
-    pairs = materialize(edges.where("a <> b").select(F.greatest("a", "b").alias("u"), F.least("a", "b").alias("v")).distinct())
+    spark = edges.sparkSession
+    folder = f"{shared_folder(spark)}/components-{uuid.uuid4().hex}"
+
+    def stored(rows: DataFrame) -> DataFrame:
+        path = f"{folder}/{uuid.uuid4().hex}"
+        rows.write.parquet(path)
+        return spark.read.schema(rows.schema).parquet(path)
+
+    pairs = stored(edges.where("a <> b").select(F.greatest("a", "b").alias("u"), F.least("a", "b").alias("v")).distinct())
     seen = None
     while True:
         both = pairs.select("u", "v").union(pairs.select(F.col("v").alias("u"), F.col("u").alias("v")))
-        least = materialize(both.groupBy("u").agg(F.least(F.min("v"), F.first("u")).alias("m")))
+        least = stored(both.groupBy("u").agg(F.least(F.min("v"), F.first("u")).alias("m")))
         larger = both.join(least, "u").where("v > u").select(F.col("v").alias("u"), F.col("m").alias("v"))
-        larger = materialize(larger.where("u <> v").distinct())
-        least = materialize(larger.groupBy("u").agg(F.min("v").alias("m")))
+        larger = stored(larger.where("u <> v").distinct())
+        least = stored(larger.groupBy("u").agg(F.min("v").alias("m")))
         smaller = larger.join(least, "u").select(F.col("v").alias("u"), F.col("m").alias("v"))
-        pairs = materialize(smaller.union(least.select("u", F.col("m").alias("v"))).where("u <> v").distinct())
+        pairs = stored(smaller.union(least.select("u", F.col("m").alias("v"))).where("u <> v").distinct())
         state = pairs.agg(F.count("*"), F.sum(F.xxhash64("u", "v").cast("decimal(38,0)"))).first()
         if state == seen:
             break
