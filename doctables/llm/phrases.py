@@ -1,11 +1,11 @@
 """Collocations: phrases whose words occur together more often than apart.
 
 Each task indexes its texts by language and counts phrases in the index.  A
-phrase can only be frequent if all its word pairs are.  So the pairs are
-counted first, and the frequent ones go to all tasks as a bitmap of fixed
-size, in which some rare pairs pass for frequent, but never the reverse.  The
-second pass counts exactly whatever consists of such pairs.  The counts of all
-tasks are summed by phrase.
+phrase can only be frequent if all its words and word pairs are.  So words are
+counted first and then the pairs of frequent words.  What is frequent goes to
+all tasks as a bitmap of fixed size, in which some rare ones pass for frequent,
+but never the reverse.  The last pass counts exactly whatever consists of
+frequent pairs.  The counts of all tasks are summed by phrase.
 """
 
 from __future__ import annotations
@@ -15,6 +15,7 @@ from collections.abc import Iterable, Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import Broadcast
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -26,8 +27,8 @@ from doctables.session import materialize
 
 #: Characters of one language that are indexed together.
 INDEXED = 1 << 22
-#: Bits of the map of frequent pairs: 16 MB, at any size of the corpus.
-PAIR_BITS = 1 << 27
+#: Bits of a map of frequent words or pairs: 16 MB, at any size of the corpus.
+MAP_BITS = 1 << 27
 #: Bits that Spark's bitmap functions put in one row.
 BITMAP = 1 << 15
 
@@ -84,12 +85,28 @@ def _shards(batches: Iterable[pa.RecordBatch], spelled: bool) -> Iterator[tuple[
     yield from open_shards.items()
 
 
-def _pair_codes(lang: str, first: np.ndarray, second: np.ndarray) -> np.ndarray:
-    """Codes of 40 bits, which compress well; pairs that share one by chance only pass for more frequent."""
+def _codes(lang: str, first: np.ndarray, second: np.ndarray | int = 0) -> np.ndarray:
+    """Codes of words or pairs, of 40 bits, which compress well; those that share one by chance only pass for more frequent."""
     own = mixed(np.frombuffer(lang.encode().ljust(8 * (len(lang.encode()) // 8 + 1), b"\0"), np.uint64)).sum()
     return mixed(first * np.uint64(3) + mixed(second) + own) >> np.uint64(24)
 
 
+def _frequent(counts: DataFrame, least: int) -> Broadcast:
+    """A bitmap of the codes that are counted ``least`` times or more in all, for every task."""
+    bit = F.col("code") % MAP_BITS
+    often = counts.groupBy("code").agg(F.sum("count").alias("count")).where(F.col("count") >= least)
+    maps = often.groupBy((bit / BITMAP).cast("int").alias("at")).agg(F.bitmap_construct_agg(bit % BITMAP).alias("bits")).collect()
+    frequent = np.zeros(MAP_BITS // 8, np.uint8)
+    for m in maps:
+        frequent[m["at"] * BITMAP // 8:(m["at"] + 1) * BITMAP // 8] = np.frombuffer(m["bits"], np.uint8)
+    return counts.sparkSession.sparkContext.broadcast(frequent)
+
+
+def _in_map(bits: np.ndarray, codes: np.ndarray) -> np.ndarray:
+    place = codes % np.uint64(MAP_BITS)
+    return bits[place >> np.uint64(3)] >> (place & np.uint64(7)).astype(np.uint8) & 1 > 0
+
+
 def count_phrases(docs: DataFrame, *, text: str = "text", lang: str = "lang", longest: int = 4, least: int = 30) -> DataFrame:
     """``lang``, ``phrase``, ``words`` and ``count`` of all phrases that occur ``least`` times or more in a language.
 
@@ -102,29 +119,30 @@ def count_phrases(docs: DataFrame, *, text: str = "text", lang: str = "lang", lo
     frame, at = numbered(docs)
     rows = frame.select(F.coalesce(F.col(at[lang]).cast("string"), F.lit("und")).alias("lang"), F.col(at[text]).alias("text"))
 
+    def words(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for name, shard in _shards(batches, False):
+            index, codes = shard.index(1)
+            one, = index.phrases()
+            yield pa.record_batch({"code": _codes(name, codes[one.head]).view(np.int64), "count": one.count})
+
+    known = _frequent(rows.mapInArrow(words, "code long, count long"), least)
+
     def pairs(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for name, shard in _shards(batches, False):
             index, codes = shard.index(2)
-            one, two = index.phrases()
-            yield pa.record_batch({"pair": _pair_codes(name, codes[two.head], codes[one.head[two.rest]]).view(np.int64), "count": two.count})
+            often = _in_map(known.value, _codes(name, codes))
+            one, two = index.phrases(lambda first, second: often[first] & often[second])
+            yield pa.record_batch({"code": _codes(name, codes[two.head], codes[one.head[two.rest]]).view(np.int64), "count": two.count})
 
-    often = rows.mapInArrow(pairs, "pair long, count long").groupBy("pair").agg(F.sum("count").alias("count")).where(F.col("count") >= least)
-    bit = F.col("pair") % PAIR_BITS
-    maps = often.groupBy((bit / BITMAP).cast("int").alias("at")).agg(F.bitmap_construct_agg(bit % BITMAP).alias("bits")).collect()
-    frequent = np.zeros(PAIR_BITS // 8, np.uint8)
-    for m in maps:
-        frequent[m["at"] * BITMAP // 8:(m["at"] + 1) * BITMAP // 8] = np.frombuffer(m["bits"], np.uint8)
-    shared = docs.sparkSession.sparkContext.broadcast(frequent)
+    shared = _frequent(rows.mapInArrow(pairs, "code long, count long"), least)
 
     def phrases(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        bits = shared.value
         for name, shard in _shards(batches, True):
             index, codes = shard.index(longest)
             words = shard.spellings()
 
             def wanted(first: np.ndarray, second: np.ndarray) -> np.ndarray:
-                place = _pair_codes(name, codes[first], codes[second]) % np.uint64(PAIR_BITS)
-                return bits[place >> np.uint64(3)] >> (place & np.uint64(7)).astype(np.uint8) & 1 > 0
+                return _in_map(shared.value, _codes(name, codes[first], codes[second]))
 
             levels = list(index.phrases(wanted))
             paired = np.zeros(len(codes), bool)
