@@ -324,6 +324,13 @@ def structure_truth(spark: SparkSession, root: str) -> DataFrame:
     return _structure_truth(Tables(spark, root))
 
 
+def cell_neighbours(spark: SparkSession, root: str) -> DataFrame:
+    """Neighbouring cells of annotated tables: the relations that a structure model must find."""
+    from .operators import cell_relations
+    t = Tables(spark, root)
+    return cell_relations.cell_neighbours(_structure_truth(t), _crop_tokens(t))
+
+
 def raw_structure_grid(spark: SparkSession, root: str) -> DataFrame:
     """Grid positions of each crop from its structure boxes as detected."""
     from .operators import structure_truth as st
@@ -454,6 +461,14 @@ def coco_training_targets(spark: SparkSession, root: str) -> DataFrame:
     return datasets.coco_training_targets(coco.parsed_documents(Tables(spark, root).coco_files))
 
 
+def detection_training_targets(spark: SparkSession, root: str) -> DataFrame:
+    """Training targets for the table detector, with a random cut and size for each annotated page."""
+    from .operators import datasets
+    t = Tables(spark, root)
+    pages = _manifest(t).where("split = 'train'").join(_registered(t).select("stem", "width", "height"), "stem")
+    return datasets.detection_training_targets(pages, voc.table_annotations(t.voc_annotations.where("split = 'train'")))
+
+
 def annotations_by_area(spark: SparkSession, root: str) -> DataFrame:
     """Validation annotations per category inside an area range."""
     from .operators import datasets
