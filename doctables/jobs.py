@@ -204,6 +204,11 @@ def markup_records(spark: SparkSession, root: str) -> DataFrame:
     return _grid.records(_markup_cells(Tables(spark, root)))
 
 
+def typed_table_values(spark: SparkSession, root: str) -> DataFrame:
+    """Body values of each parsed table as numbers, with the kind of each value and column."""
+    return _grid.typed_values(_markup_cells(Tables(spark, root)))
+
+
 def markup_csv(spark: SparkSession, root: str) -> DataFrame:
     """One CSV text per parsed table."""
     return _grid.to_csv(_markup_cells(Tables(spark, root)))
@@ -548,6 +553,21 @@ def evaluate_structure_ap(spark: SparkSession, root: str) -> DataFrame:
     return coco_summary.coco_summary(preds, truth)
 
 
+def choose_score_thresholds(spark: SparkSession, root: str) -> DataFrame:
+    """The score threshold that serves each class of both models best on annotated data, next to the one in use."""
+    from .operators import detection_eval as de
+    t = Tables(spark, root)
+    crops = _structure_truth(t).withColumnsRenamed({"crop_id": "image_id", "obj_idx": "target_idx"})
+    objects = slots.foreground_slots(t.structure_slots).withColumnsRenamed({"crop_id": "image_id", "label_idx": "class_idx"})
+    objects = objects.join(crops.select("image_id").distinct(), "image_id", "left_semi")
+    truth, scored = _det_eval_inputs(t)
+    found = []
+    for model, preds, wanted in (("detection", scored, truth), ("structure", objects, crops)):
+        classes = t.model_classes.where(F.col("model") == model).select("class_idx", "label", "threshold").distinct()
+        found.append(de.best_thresholds(de.greedy_matches(preds, wanted, [0.5]), wanted, classes).select(F.lit(model).alias("model"), "*"))
+    return found[0].unionByName(found[1])
+
+
 def precision_recall_curve(spark: SparkSession, root: str) -> DataFrame:
     """Precision, score and F1 at each recall point at IoU 0.5."""
     from .operators import detection_eval as de

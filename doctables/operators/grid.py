@@ -78,6 +78,35 @@ def records(cells: DataFrame, key: list[str] = TABLE_KEY) -> DataFrame:
                     F.col("text").alias("value")))
 
 
+#: Texts that stand for a missing value, in lower case: among them an en dash and an em dash.
+MISSING_VALUES = ("", "-", "\u2013", "\u2014", "n/a")
+#: Digits, plain or in comma groups of three, with or without decimals and a percent sign.
+_AMOUNT = r"(?:[0-9]+|[0-9]{1,3}(?:,[0-9]{3})+)(?:\.[0-9]+)?%?"
+_NUMBER = rf"^(?:[-\u2212]?{_AMOUNT}|\({_AMOUNT}\))$"
+
+
+def typed_values(cells: DataFrame, key: list[str] = TABLE_KEY) -> DataFrame:
+    """(key, row, col, column_name, kind, number, column_kind): the values of :func:`records` as numbers.
+
+    ``kind`` is 'number', 'percent', 'text' or 'missing'.  A leading minus or
+    round brackets make a number negative; 12.5% gives 12.5.  ``column_kind``
+    is the kind that all values of a column share, 'mixed' if they differ and
+    'missing' if there are none; cells across several columns don't count.
+    """
+    wide = cells_to_grid(cells, key).select(*key, "row", "col", (F.col("rel_span")[2] - F.col("rel_span")[0] > 1).alias("wide"))
+    value = F.coalesce(strip(F.col("value")), F.lit(""))
+    typed = records(cells, key).join(wide, [*key, "row", "col"], "left").withColumn("v", value)
+    typed = typed.withColumn("kind", F.when(F.lower("v").isin(*MISSING_VALUES), "missing").when(~F.col("v").rlike(_NUMBER), "text")
+                             .when(F.contains("v", F.lit("%")), "percent").otherwise("number"))
+    size = F.regexp_replace("v", r"[^0-9.]", "").try_cast("double")
+    number = F.when(F.col("kind").isin("number", "percent"), F.when(F.col("v").rlike(r"^[-\u2212(]"), -size).otherwise(size))
+    counted = F.when((F.col("kind") != "missing") & ~F.coalesce("wide", F.lit(False)), F.col("kind"))
+    column = Window.partitionBy(*key, "col")
+    least, most = F.min(counted).over(column), F.max(counted).over(column)
+    return typed.select(*key, "row", "col", "column_name", "kind", number.alias("number"),
+                        F.when(least.isNull(), "missing").when(least == most, least).otherwise("mixed").alias("column_kind"))
+
+
 def _csv_field(c):
     needs = c.rlike('[,"\n\r]')
     quoted = F.concat(F.lit('"'), F.replace(c, F.lit('"'), F.lit('""')), F.lit('"'))
