@@ -204,6 +204,16 @@ def markup_records(spark: SparkSession, root: str) -> DataFrame:
     return _grid.records(_markup_cells(Tables(spark, root)))
 
 
+def join_continued_tables(spark: SparkSession, root: str) -> DataFrame:
+    """Tables that run on over several pages as one, with running rows."""
+    from .operators import continued_tables
+    from .session import materialize
+    t = Tables(spark, root)
+    current = _current_markup(t)
+    return continued_tables.join_continued_tables(
+        materialize(markup.markup_cells(current)), current.select("table_id", "origin", "image_id"), _registered(t))
+
+
 def typed_table_values(spark: SparkSession, root: str) -> DataFrame:
     """Body values of each parsed table as numbers, with the kind of each value and column."""
     return _grid.typed_values(_markup_cells(Tables(spark, root)))
