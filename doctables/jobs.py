@@ -262,6 +262,13 @@ def page_text(spark: SparkSession, root: str) -> DataFrame:
     return _tokens_ops.page_text(_tokens(Tables(spark, root)))
 
 
+def page_text_with_tables(spark: SparkSession, root: str) -> DataFrame:
+    """Text of each page with its recognised tables as HTML in their places."""
+    t = Tables(spark, root)
+    html = markup_html(spark, root).where("origin = 'model'").select(F.col("table_id").alias("crop_id"), "html")
+    return _tokens_ops.page_text_with_tables(_tokens(t), _tokens_ops.crops_of(t.structure_slots).join(html, "crop_id"))
+
+
 def pdf_page_text(spark: SparkSession, root: str) -> DataFrame:
     """Plain text of born-digital pages from their PDF spans."""
     from .sources import pdf
@@ -705,17 +712,20 @@ def _run_dir(spark: SparkSession, name: str, root: str, tables: tuple[str, ...])
     return f"{shared_root(spark)}/{name}-{hashlib.sha256(repr((root, state)).encode()).hexdigest()[:16]}"
 
 
+def _stages_dir(spark: SparkSession, root: str) -> str:
+    return _run_dir(spark, "stages", root, ("scans", "detection_slots", "layout_replies", "ocr_words", "structure_slots", "model_classes"))
+
+
 def run_stages(spark: SparkSession, root: str) -> DataFrame:
     """Detection, OCR and recognition stored as stages, reusing finished ones on a rerun."""
     from .plans import pipelines
-    return pipelines.run_stages(Tables(spark, root), _run_dir(
-        spark, "stages", root, ("scans", "detection_slots", "layout_replies", "ocr_words", "structure_slots", "model_classes")))
+    return pipelines.run_stages(Tables(spark, root), _stages_dir(spark, root))
 
 
 def stage_counts(spark: SparkSession, root: str) -> DataFrame:
-    """Crops found and kept, token sets, HTML, CSV and JSON outputs of the stages."""
+    """Crops found and kept, token sets, HTML, CSV and JSON outputs of the stored stages."""
     from .plans import pipelines
-    return pipelines.stage_counts(Tables(spark, root))
+    return pipelines.stage_counts(Tables(spark, root), _stages_dir(spark, root))
 
 
 def raster_content_bounds(spark: SparkSession, root: str) -> DataFrame:

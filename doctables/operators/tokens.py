@@ -7,7 +7,7 @@ the joined pairs stay proportional to the tokens.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions import boxes
@@ -67,8 +67,8 @@ def words_in_tables(tables: DataFrame, tokens: DataFrame, min_share: float = MIN
     return tokens_in_boxes(tables, tokens, ["image_id", "obj_idx"], min_share)
 
 
-def page_text(tokens: DataFrame) -> DataFrame:
-    """Plain text per page: tokens in (block, line, span) order.
+def page_text(tokens: DataFrame, key: list[str] = ["image_id"]) -> DataFrame:
+    """Plain text per page, or other ``key`` that begins with the page: tokens in (block, line, span) order.
 
     Tokens of a line are joined by one space; every line but the last is
     stripped; lines are joined by one space and the result stripped.  The
@@ -76,15 +76,35 @@ def page_text(tokens: DataFrame) -> DataFrame:
     aggregates both reuse that partitioning.
     """
     t = tokens.repartition("image_id")
-    lines = t.groupBy("image_id", "block_num", "line_num").agg(
+    lines = t.groupBy(*key, "block_num", "line_num").agg(
         F.array_join(F.transform(F.array_sort(F.collect_list(F.struct("span_num", "text"))),
                                  lambda x: x["text"]), " ").alias("line"))
-    pages = lines.groupBy("image_id").agg(
+    pages = lines.groupBy(*key).agg(
         F.array_sort(F.collect_list(F.struct("block_num", "line_num", "line"))).alias("ls"))
     n = F.size("ls")
     joined = F.array_join(F.transform(
         "ls", lambda x, i: F.when(i < n - 1, strip(x["line"])).otherwise(x["line"])), " ")
-    return pages.select("image_id", strip(joined).alias("text"))
+    return pages.select(*key, strip(joined).alias("text"))
+
+
+def page_text_with_tables(tokens: DataFrame, tables: DataFrame) -> DataFrame:
+    """(image_id, text, n_tables): each page's text with its tables as HTML in their places.
+
+    ``tables`` are crops with their window and ``html``.  Tokens that lie
+    mostly in a window are left out, as the table has them.  The others form
+    passages between the tables, which follow each other by their top edge: a
+    token comes after all tables that begin at or above its own top.
+    """
+    window = F.struct("wy1", "crop_id", "wx1", "wx2", "wy2")
+    windows = tables.groupBy("image_id").agg(F.array_sort(F.collect_list(window)).alias("w"))
+    inside = lambda w: boxes.iob(boxes.cols(), (w["wx1"], w["wy1"], w["wx2"], w["wy2"])) >= MIN_SHARE
+    free = tokens.join(windows, "image_id", "left").withColumn("w", F.coalesce("w", F.array().cast(windows.schema["w"].dataType)))
+    free = free.where(~F.exists("w", inside)).withColumn("place", 2 * F.size(F.filter("w", lambda w: w["wy1"] <= F.col("y1"))))
+    order = Window.partitionBy("image_id").orderBy("wy1", "crop_id")
+    placed = tables.select("image_id", (2 * F.row_number().over(order) - 1).alias("place"), F.col("html").alias("text"))
+    parts = page_text(free, ["image_id", "place"]).unionByName(placed).groupBy("image_id").agg(
+        F.array_sort(F.collect_list(F.struct("place", "text"))).alias("p"), F.count_if(F.col("place") % 2 == 1).cast("int").alias("n_tables"))
+    return parts.select("image_id", F.array_join(F.filter(F.col("p.text"), lambda t: t != ""), "\n").alias("text"), "n_tables")
 
 
 def document_word_counts(tokens: DataFrame, pages: DataFrame) -> DataFrame:

@@ -226,24 +226,23 @@ def run_stages(t: Tables, out_dir: str, skip_detection: bool = False, skip_ocr:
     return spark.createDataFrame(report, "stage string, path string, rows long, reused boolean")
 
 
-def stage_counts(t: Tables) -> DataFrame:
-    """(stage, output, n): what each stage produces, counted over the whole run.
+def stage_counts(t: Tables, out_dir: str) -> DataFrame:
+    """(stage, output, n): what each stage stored under ``out_dir`` holds; missing stages are run first.
 
-    Detection: crops found (fused detections) and kept (crops with stored
-    structure output); OCR: pages with a token set; recognition: tables with
-    HTML, with CSV, and pages with a detection JSON document.
+    Detection: crops found, crops kept (those with structure output) and pages
+    with a detection JSON document; OCR: pages with a token set; recognition:
+    tables with HTML and with CSV.
     """
-    d = detect(t)
-    tokens = ocr.page_tokens(t.ocr_words)
-    _, summary = recognize_tables(t.structure_slots, t.model_classes, tokens)
-    kept = link_crops_to_detections(t.structure_slots, d.crops).select("det_idx", "crop_id")
+    run_stages(t, out_dir)
+    detections, tokens, tables = (t.spark.read.parquet(f"{out_dir.rstrip('/')}/{s}") for s in STAGES)
+    kept = link_crops_to_detections(t.structure_slots, detections)
     parts = [
-        ("detection", "crops_found", d.fused.agg(F.count(F.lit(1)).alias("n"))),
+        ("detection", "crops_found", detections.agg(F.count(F.lit(1)).alias("n"))),
         ("detection", "crops_kept", kept.agg(F.count_distinct("crop_id").alias("n"))),
         ("ocr", "token_sets", tokens.agg(F.count_distinct("image_id").alias("n"))),
-        ("recognition", "html", summary.agg(F.count_if(F.col("html").isNotNull()).alias("n"))),
-        ("recognition", "csv", summary.agg(F.count_if(F.col("csv").isNotNull()).alias("n"))),
-        ("detection", "json", detection.page_detection_json(d.fused, d.pages).agg(F.count(F.lit(1)).alias("n"))),
+        ("recognition", "html", tables.agg(F.count_if(F.col("html").isNotNull()).alias("n"))),
+        ("recognition", "csv", tables.agg(F.count_if(F.col("csv").isNotNull()).alias("n"))),
+        ("detection", "json", detections.agg(F.count_distinct("image_id").alias("n"))),
     ]
     out = None
     for stage_name, output, df in parts:
