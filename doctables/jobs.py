@@ -204,6 +204,12 @@ def markup_records(spark: SparkSession, root: str) -> DataFrame:
     return _grid.records(_markup_cells(Tables(spark, root)))
 
 
+def table_cell_differences(spark: SparkSession, root: str) -> DataFrame:
+    """Every cell in which the model's table differs from the annotator's."""
+    from .operators import cell_differences
+    return cell_differences.table_cell_differences(markup_grid(spark, root))
+
+
 def join_continued_tables(spark: SparkSession, root: str) -> DataFrame:
     """Tables that run on over several pages as one, with running rows."""
     from .operators import continued_tables
