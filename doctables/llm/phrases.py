@@ -15,11 +15,11 @@ from collections.abc import Iterable, Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark import Broadcast
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from doctables.llm.batches import portions
+from doctables.llm.code_counts import CODE_BITS, frequent_codes, in_map
 from doctables.llm.frames import numbered
 from doctables.llm.word_index import WordIndex
 from doctables.llm.words import mixed, span_codes
@@ -27,10 +27,6 @@ from doctables.session import materialize
 
 #: Characters of one language that are indexed together.
 INDEXED = 1 << 22
-#: Bits of a map of frequent words or pairs: 16 MB, at any size of the corpus.
-MAP_BITS = 1 << 27
-#: Bits that Spark's bitmap functions put in one row.
-BITMAP = 1 << 15
 
 _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[ord("A"):ord("Z") + 1] += 32
@@ -86,25 +82,9 @@ def _shards(batches: Iterable[pa.RecordBatch], spelled: bool) -> Iterator[tuple[
 
 
 def _codes(lang: str, first: np.ndarray, second: np.ndarray | int = 0) -> np.ndarray:
-    """Codes of words or pairs, of 40 bits, which compress well; those that share one by chance only pass for more frequent."""
+    """Codes of words or pairs; those that share one by chance only pass for more frequent."""
     own = mixed(np.frombuffer(lang.encode().ljust(8 * (len(lang.encode()) // 8 + 1), b"\0"), np.uint64)).sum()
-    return mixed(first * np.uint64(3) + mixed(second) + own) >> np.uint64(24)
-
-
-def _frequent(counts: DataFrame, least: int) -> Broadcast:
-    """A bitmap of the codes that are counted ``least`` times or more in all, for every task."""
-    bit = F.col("code") % MAP_BITS
-    often = counts.groupBy("code").agg(F.sum("count").alias("count")).where(F.col("count") >= least)
-    maps = often.groupBy((bit / BITMAP).cast("int").alias("at")).agg(F.bitmap_construct_agg(bit % BITMAP).alias("bits")).collect()
-    frequent = np.zeros(MAP_BITS // 8, np.uint8)
-    for m in maps:
-        frequent[m["at"] * BITMAP // 8:(m["at"] + 1) * BITMAP // 8] = np.frombuffer(m["bits"], np.uint8)
-    return counts.sparkSession.sparkContext.broadcast(frequent)
-
-
-def _in_map(bits: np.ndarray, codes: np.ndarray) -> np.ndarray:
-    place = codes % np.uint64(MAP_BITS)
-    return bits[place >> np.uint64(3)] >> (place & np.uint64(7)).astype(np.uint8) & 1 > 0
+    return mixed(first * np.uint64(3) + mixed(second) + own) >> np.uint64(64 - CODE_BITS)
 
 
 def count_phrases(docs: DataFrame, *, text: str = "text", lang: str = "lang", longest: int = 4, least: int = 30) -> DataFrame:
@@ -119,22 +99,22 @@ def count_phrases(docs: DataFrame, *, text: str = "text", lang: str = "lang", lo
     frame, at = numbered(docs)
     rows = frame.select(F.coalesce(F.col(at[lang]).cast("string"), F.lit("und")).alias("lang"), F.col(at[text]).alias("text"))
 
-    def words(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def words(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         for name, shard in _shards(batches, False):
             index, codes = shard.index(1)
             one, = index.phrases()
-            yield pa.record_batch({"code": _codes(name, codes[one.head]).view(np.int64), "count": one.count})
+            yield _codes(name, codes[one.head]), one.count
 
-    known = _frequent(rows.mapInArrow(words, "code long, count long"), least)
+    known = frequent_codes(rows, words, least)
 
-    def pairs(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def pairs(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         for name, shard in _shards(batches, False):
             index, codes = shard.index(2)
-            often = _in_map(known.value, _codes(name, codes))
+            often = in_map(known.value, _codes(name, codes))
             one, two = index.phrases(lambda first, second: often[first] & often[second])
-            yield pa.record_batch({"code": _codes(name, codes[two.head], codes[one.head[two.rest]]).view(np.int64), "count": two.count})
+            yield _codes(name, codes[two.head], codes[one.head[two.rest]]), two.count
 
-    shared = _frequent(rows.mapInArrow(pairs, "code long, count long"), least)
+    shared = frequent_codes(rows, pairs, least)
 
     def phrases(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for name, shard in _shards(batches, True):
@@ -142,7 +122,7 @@ def count_phrases(docs: DataFrame, *, text: str = "text", lang: str = "lang", lo
             words = shard.spellings()
 
             def wanted(first: np.ndarray, second: np.ndarray) -> np.ndarray:
-                return _in_map(shared.value, _codes(name, codes[first], codes[second]))
+                return in_map(shared.value, _codes(name, codes[first], codes[second]))
 
             levels = list(index.phrases(wanted))
             paired = np.zeros(len(codes), bool)

@@ -9,7 +9,7 @@ from collections import Counter, defaultdict
 import numpy as np
 import pytest
 
-from doctables.llm import phrases, spot_signatures
+from doctables.llm import code_counts, phrases, spot_signatures
 from doctables.llm.word_index import WordIndex
 
 SCHEMA = "text string, lang string, count int, phrase string, part int"
@@ -111,3 +111,23 @@ def test_fingerprints_of_odd_texts(spark):
     found = [r[0] for r in rows.select(spot_signatures.written("own")).collect()]
     assert found[:3] == ["", "", ""] and found[4] == found[5] != found[3]
     assert all(len(f) % 8 == 0 and f for f in found[3:])
+
+
+@pytest.mark.parametrize("gathered", [5, 1 << 22])
+def test_frequent_codes_over_many_tasks(spark, monkeypatch, gathered):
+    monkeypatch.setattr(code_counts, "GATHERED", gathered)
+    draw = np.random.default_rng(7)
+    pool = np.append(draw.integers(0, 1 << code_counts.CODE_BITS, 200), [0, 1, (1 << code_counts.CODE_BITS) - 1])
+    drawn = draw.choice(pool, 3000, p=np.arange(1, 204) / np.arange(1, 204).sum())
+
+    def count(batches):
+        for batch in batches:
+            yield batch.column("code").to_numpy().astype(np.uint64), np.ones(len(batch), np.int64)
+
+    rows = spark.createDataFrame([(int(c),) for c in drawn], "code long").repartition(5)
+    often = Counter(drawn.tolist())
+    place = lambda code: code >> code_counts.CODE_BITS - code_counts.MAP_BITS
+    frequent = {place(c) for c, n in often.items() if n >= 15}
+    bits = code_counts.frequent_codes(rows, count, 15).value
+    assert code_counts.in_map(bits, pool.astype(np.uint64)).tolist() == [place(int(c)) in frequent for c in pool]
+    assert 0 < np.unpackbits(bits).sum() == len(frequent) < len(often)
