@@ -19,19 +19,31 @@ CODE_BITS = 40
 #: Bits of the map of frequent codes: 16 MB, at any number of codes.
 MAP_BITS = 27
 PIECE_BITS = 12
+#: Bits of a count, which needs to go no further than what counts as frequent.
+COUNT_BITS = 64 - CODE_BITS
 #: Codes that are gathered before they are summed.
 GATHERED = 1 << 22
 
 _INSIDE = CODE_BITS - PIECE_BITS
 
 
-def _summed(codes: list[np.ndarray], counts: list[np.ndarray], most: int) -> tuple[np.ndarray, np.ndarray]:
-    """Different codes in order, and the count of each, up to ``most``."""
-    code, count = np.concatenate(codes), np.concatenate(counts)
-    order = np.argsort(code, kind="stable")
-    code, count = code[order], count[order]
+def _joint(codes: np.ndarray, counts: np.ndarray, most: int) -> np.ndarray:
+    """Code and count in one number, which sorts by code; counts go up to ``most``."""
+    return codes.astype(np.uint64) << np.uint64(COUNT_BITS) | np.minimum(counts, most).astype(np.uint64)
+
+
+def _summed(joint: list[np.ndarray], most: int) -> np.ndarray:
+    """Each code once, in order, with the sum of its counts."""
+    both = np.concatenate(joint)
+    both.sort()
+    code = both >> np.uint64(COUNT_BITS)
     first = np.flatnonzero(np.append(True, code[1:] != code[:-1])[:len(code)])
-    return code[first], np.minimum(np.add.reduceat(count, first), most) if len(first) else count
+    both &= np.uint64((1 << COUNT_BITS) - 1)
+    return _joint(code[first], np.add.reduceat(both, first), most) if len(first) else both
+
+
+def _parts(joint: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    return joint >> np.uint64(COUNT_BITS), joint & np.uint64((1 << COUNT_BITS) - 1)
 
 
 def _packed(codes: np.ndarray, counts: np.ndarray) -> bytes:
@@ -44,7 +56,7 @@ def _packed(codes: np.ndarray, counts: np.ndarray) -> bytes:
 def _unpacked(block: bytes, size: int) -> tuple[np.ndarray, np.ndarray]:
     planes = np.frombuffer(pa.decompress(block, 8 * size, codec="zstd"), np.uint8).reshape(2, 4, size)
     steps, counts = np.ascontiguousarray(planes.transpose(0, 2, 1)).view("<u4")[..., 0]
-    return np.cumsum(steps, dtype=np.uint32), counts.astype(np.int64)
+    return np.cumsum(steps, dtype=np.uint32), counts
 
 
 def _blocks(codes: np.ndarray, counts: np.ndarray) -> pa.RecordBatch:
@@ -65,35 +77,35 @@ def frequent_codes(rows: DataFrame, count: Callable[[Iterable[pa.RecordBatch]],
     counts; a code may come repeatedly.  Some rare codes pass for frequent,
     but never the reverse.
     """
+    if least >> COUNT_BITS:
+        raise ValueError(f"least must be below {1 << COUNT_BITS}")
+
     def blocks(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        codes, counts, size = [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)], 0
-        for some, often in count(batches):
-            codes.append(some)
-            counts.append(often)
-            size += len(some)
+        joint, size = [np.zeros(0, np.uint64)], 0
+        for codes, counts in count(batches):
+            joint.append(_joint(codes, counts, least))
+            size += len(codes)
             if size >= GATHERED:
-                code, total = _summed(codes, counts, least)
-                if 2 * len(code) >= GATHERED:
-                    yield _blocks(code, total)
-                    code, total = code[:0], total[:0]
-                codes, counts, size = [code], [total], len(code)
-        yield _blocks(*_summed(codes, counts, least))
+                joint = [_summed(joint, least)]
+                if 2 * len(joint[0]) >= GATHERED:
+                    yield _blocks(*_parts(joint[0]))
+                    joint = [joint[0][:0]]
+                size = len(joint[0])
+        yield _blocks(*_parts(_summed(joint, least)))
 
     def piece_map(key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        codes, counts, size, limit = [], [], 0, GATHERED
+        joint, size, limit = [], 0, GATHERED
         for batch in batches:
             for length, block in zip(batch.column("size").to_pylist(), batch.column("block").to_pylist()):
-                code, often = _unpacked(block, length)
-                codes.append(code)
-                counts.append(often)
+                joint.append(_joint(*_unpacked(block, length), least))
                 size += length
                 if size >= limit:
-                    code, often = _summed(codes, counts, least)
-                    codes, counts, size = [code], [often], len(code)
+                    joint = [_summed(joint, least)]
+                    size = len(joint[0])
                     limit = max(GATHERED, 2 * size)
-        code, often = _summed(codes, counts, least)
+        code, often = _parts(_summed(joint, least))
         bits = np.zeros(1 << MAP_BITS - PIECE_BITS, bool)
-        bits[code[often >= least] >> np.uint32(CODE_BITS - MAP_BITS)] = True
+        bits[code[often >= least] >> np.uint64(CODE_BITS - MAP_BITS)] = True
         yield pa.record_batch({"piece": pa.array([key[0].as_py()], pa.int32()), "bits": pa.array([np.packbits(bits).tobytes()], pa.binary())})
 
     pieces = rows.mapInArrow(blocks, "piece int, size int, block binary").groupBy("piece").applyInArrow(piece_map, "piece int, bits binary")

@@ -1,16 +1,16 @@
 """Collocations: phrases whose words occur together more often than apart.
 
 Each task indexes its texts by language and counts phrases in the index.  A
-phrase can only be frequent if all its words and word pairs are.  So words are
-counted first and then the pairs of frequent words.  What is frequent goes to
-all tasks as a bitmap of fixed size, in which some rare ones pass for frequent,
-but never the reverse.  The last pass counts exactly whatever consists of
-frequent pairs.  The counts of all tasks are summed by phrase.
+phrase can only be frequent if all its words are.  So words are counted first,
+and then all phrases of frequent words, both as short codes.  What is frequent
+goes to all tasks as a bitmap of fixed size, in which some rare phrases pass for
+frequent, but never the reverse.  The last pass counts exactly whatever is in
+the bitmap.  The counts of all tasks are summed by phrase.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from doctables.llm.batches import portions
 from doctables.llm.code_counts import CODE_BITS, frequent_codes, in_map
 from doctables.llm.frames import numbered
-from doctables.llm.word_index import WordIndex
+from doctables.llm.word_index import Phrases, WordIndex
 from doctables.llm.words import mixed, span_codes
 from doctables.session import materialize
 
@@ -81,10 +81,34 @@ def _shards(batches: Iterable[pa.RecordBatch], spelled: bool) -> Iterator[tuple[
     yield from open_shards.items()
 
 
-def _codes(lang: str, first: np.ndarray, second: np.ndarray | int = 0) -> np.ndarray:
-    """Codes of words or pairs; those that share one by chance only pass for more frequent."""
-    own = mixed(np.frombuffer(lang.encode().ljust(8 * (len(lang.encode()) // 8 + 1), b"\0"), np.uint64)).sum()
-    return mixed(first * np.uint64(3) + mixed(second) + own) >> np.uint64(64 - CODE_BITS)
+def _joined(first: np.ndarray, second: np.ndarray) -> np.ndarray:
+    return mixed(first * np.uint64(3) + mixed(second))
+
+
+def _short(codes: np.ndarray) -> np.ndarray:
+    """Codes as they are counted; phrases that share one by chance only pass for more frequent."""
+    return codes >> np.uint64(64 - CODE_BITS)
+
+
+def _no_words(lang: str) -> np.ndarray:
+    """The code of the empty phrase, from which those of a language's phrases are built."""
+    return mixed(np.frombuffer(lang.encode().ljust(8 * (len(lang.encode()) // 8 + 1), b"\0"), np.uint64)).sum(keepdims=True)
+
+
+def _coded(index: WordIndex, codes: np.ndarray, lang: str,
+           wanted: Callable[[np.ndarray, np.ndarray], np.ndarray]) -> Iterator[tuple[Phrases, np.ndarray]]:
+    """Phrases of each length with their codes, where ``wanted`` takes the first word and the code."""
+    shorter = _no_words(lang)
+
+    def keep(found: Phrases) -> np.ndarray:
+        nonlocal shorter
+        code = _joined(codes[found.head], shorter[found.rest])
+        kept = wanted(found.head, _short(code))
+        shorter = code[kept]
+        return kept
+
+    for found in index.phrases(keep):
+        yield found, _short(shorter)
 
 
 def count_phrases(docs: DataFrame, *, text: str = "text", lang: str = "lang", longest: int = 4, least: int = 30) -> DataFrame:
@@ -101,36 +125,31 @@ def count_phrases(docs: DataFrame, *, text: str = "text", lang: str = "lang", lo
 
     def words(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         for name, shard in _shards(batches, False):
-            index, codes = shard.index(1)
-            one, = index.phrases()
-            yield _codes(name, codes[one.head]), one.count
+            for found, code in _coded(*shard.index(1), name, lambda head, code: np.ones(len(head), bool)):
+                yield code, found.count
 
     known = frequent_codes(rows, words, least)
 
-    def pairs(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    def of_frequent_words(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         for name, shard in _shards(batches, False):
-            index, codes = shard.index(2)
-            often = in_map(known.value, _codes(name, codes))
-            one, two = index.phrases(lambda first, second: often[first] & often[second])
-            yield _codes(name, codes[two.head], codes[one.head[two.rest]]), two.count
+            index, codes = shard.index(longest)
+            often = in_map(known.value, _short(_joined(codes, _no_words(name))))
+            for found, code in _coded(index, codes, name, lambda head, code: often[head]):
+                yield code, found.count
 
-    shared = frequent_codes(rows, pairs, least)
+    shared = frequent_codes(rows, of_frequent_words, least)
 
     def phrases(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for name, shard in _shards(batches, True):
             index, codes = shard.index(longest)
             words = shard.spellings()
-
-            def wanted(first: np.ndarray, second: np.ndarray) -> np.ndarray:
-                return in_map(shared.value, _codes(name, codes[first], codes[second]))
-
-            levels = list(index.phrases(wanted))
+            levels = [found for found, _ in _coded(index, codes, name, lambda head, code: in_map(shared.value, code))]
             paired = np.zeros(len(codes), bool)
             if longest > 1:
                 paired[levels[1].head] = paired[levels[0].head[levels[1].rest]] = True
             spelled = words.take(pa.array(levels[0].head))
             kept = paired[levels[0].head]
-            out = [(levels[0].count.sum(keepdims=True), pa.array([""])), (levels[0].count[kept], spelled.filter(pa.array(kept)))]
+            out = [(np.array([index.words]), pa.array([""])), (levels[0].count[kept], spelled.filter(pa.array(kept)))]
             for level in levels[1:]:
                 spelled = pc.binary_join_element_wise(words.take(pa.array(level.head)), spelled.take(pa.array(level.rest)), " ")
                 out.append((level.count, spelled))

@@ -8,7 +8,7 @@ next words of its suffixes to the right.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -41,6 +41,7 @@ class WordIndex:
         self.longer = np.empty(len(text), np.int64)
         self.longer[np.argsort(self.before, kind="stable")] = np.arange(len(text))
         self.depth = depth
+        self.words = np.count_nonzero(text)
 
     def _intervals(self, rest: np.ndarray) -> tuple[np.ndarray, Phrases]:
         """Number the intervals of suffixes that share their first word and ``rest``, where that is not negative."""
@@ -52,26 +53,20 @@ class WordIndex:
         phrase[rows] = np.cumsum(new) - 1
         return phrase, Phrases(head[new], tail[new], np.diff(np.append(np.flatnonzero(new), len(rows))))
 
-    def phrases(self, pairs=None) -> Iterator[Phrases]:
+    def phrases(self, wanted: Callable[[Phrases], np.ndarray] | None = None) -> Iterator[Phrases]:
         """All phrases of one word, then of two, up to ``depth``.
 
-        ``pairs`` takes the ids of first and second words and says which pairs
-        are wanted; longer phrases then consist of wanted pairs alone.
+        ``wanted`` says which phrases of each length to keep; longer ones then
+        are a word in front of a phrase that was kept.
         """
-        phrase, found = self._intervals(np.where(self.first > 0, 0, -1))
-        words = found.head
-        yield found
-        wanted = None
-        for length in range(2, self.depth + 1):
+        rest = np.where(self.first > 0, 0, -1)
+        for _ in range(self.depth):
+            phrase, found = self._intervals(rest)
+            if wanted is not None:
+                keep = wanted(found)
+                phrase = np.append(np.where(keep, np.cumsum(keep) - 1, -1), -1)[phrase]
+                found = Phrases(*(part[keep] for part in found))
+            yield found
             rows = np.flatnonzero((phrase >= 0) & (self.before > 0))
             rest = np.full(len(phrase), -1)
             rest[self.longer[rows]] = phrase[rows]
-            if wanted is not None:
-                rest[~wanted] = -1
-            phrase, found = self._intervals(rest)
-            if length == 2 and pairs is not None and len(found.head):
-                rest[(phrase >= 0) & ~pairs(found.head, words[found.rest])[phrase]] = -1
-                phrase, found = self._intervals(rest)
-            if length == 2:
-                wanted = phrase >= 0
-            yield found
