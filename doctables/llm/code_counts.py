@@ -1,8 +1,8 @@
 """Which codes occur often in all, out of the counts that many tasks make.
 
-Codes have 40 bits and are dealt into pieces by their first bits.  A task sends
+Codes have 36 bits and are dealt into pieces by their first bits.  A task sends
 one compressed block for each piece: the steps between its sorted codes, and
-their counts.  That takes about a third of the data that a row for each code
+their counts.  That takes about a quarter of the data that a row for each code
 would.  What is frequent becomes a bitmap of fixed size.
 """
 
@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark import Broadcast
 from pyspark.sql import DataFrame
 
-CODE_BITS = 40
+CODE_BITS = 36
 #: Bits of the map of frequent codes: 16 MB, at any number of codes.
 MAP_BITS = 27
 PIECE_BITS = 12

@@ -153,12 +153,12 @@ def count_phrases(docs: DataFrame, *, text: str = "text", lang: str = "lang", lo
             for level in levels[1:]:
                 spelled = pc.binary_join_element_wise(words.take(pa.array(level.head)), spelled.take(pa.array(level.rest)), " ")
                 out.append((level.count, spelled))
-            for length, (count, phrase) in enumerate(out):
-                yield pa.record_batch({"lang": pa.array([name] * len(count), pa.string()), "phrase": phrase,
-                                       "words": np.full(len(count), length, np.int32), "count": count.astype(np.int64)})
+            for count, phrase in out:
+                yield pa.record_batch({"lang": pa.array([name] * len(count), pa.string()), "phrase": phrase, "count": count.astype(np.int64)})
 
-    counted = rows.mapInArrow(phrases, "lang string, phrase string, words int, count long")
-    counted = counted.groupBy("lang", "phrase", "words").agg(F.sum("count").alias("count"))
+    counted = rows.mapInArrow(phrases, "lang string, phrase string, count long")
+    counted = counted.groupBy("lang", "phrase").agg(F.sum("count").alias("count"))
+    counted = counted.select("lang", "phrase", F.when(F.col("phrase") == "", 0).otherwise(F.size(F.split("phrase", " "))).alias("words"), "count")
     return counted.where((F.col("count") >= least) | (F.col("words") == 0))
 
 
