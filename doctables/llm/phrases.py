@@ -116,9 +116,8 @@ def count_phrases(docs: DataFrame, *, text: str = "text", lang: str = "lang", lo
 
     Phrases have 1 to ``longest`` words, joined by spaces, within a stretch
     free of line ends and of ``. , ; : ! ?``.  A to Z count as lower case.
-    Single words that are in no frequent pair are left out.  One more row for
-    each language, with an empty phrase, has the number of all its words.  A
-    null text is empty and a null language is ``und``.
+    One more row for each language, with an empty phrase, has the number of all
+    its words.  A null text is empty and a null language is ``und``.
     """
     frame, at = numbered(docs)
     rows = frame.select(F.coalesce(F.col(at[lang]).cast("string"), F.lit("und")).alias("lang"), F.col(at[text]).alias("text"))
@@ -144,12 +143,8 @@ def count_phrases(docs: DataFrame, *, text: str = "text", lang: str = "lang", lo
             index, codes = shard.index(longest)
             words = shard.spellings()
             levels = [found for found, _ in _coded(index, codes, name, lambda head, code: in_map(shared.value, code))]
-            paired = np.zeros(len(codes), bool)
-            if longest > 1:
-                paired[levels[1].head] = paired[levels[0].head[levels[1].rest]] = True
             spelled = words.take(pa.array(levels[0].head))
-            kept = paired[levels[0].head]
-            out = [(np.array([index.words]), pa.array([""])), (levels[0].count[kept], spelled.filter(pa.array(kept)))]
+            out = [(np.array([index.words]), pa.array([""])), (levels[0].count, spelled)]
             for level in levels[1:]:
                 spelled = pc.binary_join_element_wise(words.take(pa.array(level.head)), spelled.take(pa.array(level.rest)), " ")
                 out.append((level.count, spelled))

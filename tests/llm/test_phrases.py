@@ -48,13 +48,14 @@ def _brute(rows: list[tuple[str | None, str | None]], least: int, most: int) ->
     return sorted(out)
 
 
-@pytest.mark.parametrize("indexed", [50, 1 << 23])
-def test_collocations(spark, monkeypatch, indexed):
+@pytest.mark.parametrize("indexed, tasks", [(50, 30), (1 << 23, 3)])
+def test_collocations(spark, monkeypatch, indexed, tasks):
     monkeypatch.setattr(phrases, "INDEXED", indexed)
     texts = _texts(120, 1)
     rows = [(t, ["en", "de", None, "und", ""][i % 5]) for i, t in enumerate(texts)] + [(None, "en"), ("", None), (None, None), ("x" * 90_000, "long")]
     rows += rows[:9]
-    docs = spark.createDataFrame([(*r, 1, "p", None) for r in rows], SCHEMA).repartition(3)
+    rows += 9 * [("often paired", "alone")] + 9 * [("often" + 60 * ".", "alone")]  # no pair in many a shard
+    docs = spark.createDataFrame([(*r, 1, "p", None) for r in rows], SCHEMA).repartition(tasks)
     for least, most in ((3, 1000), (9, 5)):
         found = phrases.collocations(docs, least=least, most=most).select("lang", "rank", "phrase", "a", "l", "r", "n", "score").collect()
         assert sorted(map(tuple, found)) == _brute(rows, least, most)
