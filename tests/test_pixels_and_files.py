@@ -57,3 +57,25 @@ def test_model_is_loaded_once_per_worker(spark, scratch):
     found = run_model(rows, load, "twice long", ["id"], ["n"])
     assert all(r.twice == 2 * r.id and r.error is None for r in found.collect())
     assert 1 <= len(os.listdir(scratch)) < 40
+
+
+def test_model_worker_holds_few_answers(spark):
+    from doctables.operators.pixels import run_model
+
+    def load():
+        import weakref
+
+        class Text(str):
+            pass
+
+        held = weakref.WeakSet()
+
+        def predict(row):
+            text = Text(f"page {row['n']}")
+            held.add(text)
+            return {"text": text, "held": len(held)}
+        return predict
+
+    found = run_model(spark.range(0, 1000, 1, 1).selectExpr("id", "id AS n"), load, "text string, held int", ["id"], ["n"]).collect()
+    assert [(r.id, r.text, r.error) for r in found] == [(i, f"page {i}", None) for i in range(1000)]
+    assert max(r.held for r in found) <= 100
