@@ -62,3 +62,17 @@ def test_both_models_have_thresholds(spark, tiny_dir):
     rows = jobs.choose_score_thresholds(spark, tiny_dir).collect()
     assert {r.model for r in rows} == {"detection", "structure"} and len({(r.model, r.class_idx) for r in rows}) == len(rows)
     assert all(r.f1 >= r.current_f1 for r in rows) and any(r.f1 > 0.5 for r in rows)
+
+
+def test_parsed_documents_come_in_small_portions():
+    import pandas as pd
+    from doctables.sources import xmlparse
+
+    texts = pd.Series([f"<table><tr><td>{i}</td></tr></table>" for i in range(1000)])
+    parts = list(xmlparse.parse_html_udf.func(iter([texts])))
+    assert max(map(len, parts)) <= 100
+    assert [c[0]["text"] for part in parts for c in part["cells"]] == [str(i) for i in range(1000)]
+    notes = pd.Series([f"<annotation><object><name>{i}</name></object></annotation>" for i in range(1000)])
+    parts = list(xmlparse.parse_voc_udf.func(iter([notes])))
+    assert max(map(len, parts)) <= 100
+    assert [o[0]["name"] for part in parts for o in part["objects"]] == [str(i) for i in range(1000)]
