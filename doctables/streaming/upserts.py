@@ -44,7 +44,8 @@ def _stored(spark: SparkSession, path: str) -> DataFrame | None:
 
 
 def _write(rows: DataFrame, path: str, *parts: str) -> None:
-    rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*parts).parquet(path)
+    # Each task would write a file of its own to each bucket; large buckets are still dealt over several tasks.
+    rows.hint("rebalance", "bucket").write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*parts).parquet(path)
 
 
 def _in_slots(slots: dict[int, int]) -> Column:
@@ -88,10 +89,14 @@ def apply_batch(batch: DataFrame, batch_id: int | None, key: str, base: str, com
 
 
 def stream_table(spark: SparkSession, tables_dir: str, table: str) -> DataFrame:
-    """One input table of ``tables_dir``, a file or a folder of files, read as a file stream."""
+    """One input table of ``tables_dir``, a file or a folder of files, read as a file stream.
+
+    All files that are there make one batch: a batch rewrites the buckets that
+    it touches, which with one file each would cost the files times the table.
+    """
     path = f"{tables_dir.rstrip('/')}/{table}.parquet"
     stored = spark.read.parquet(path)
-    stream = spark.readStream.format("parquet").schema(stored.schema).option("maxFilesPerTrigger", 1)
+    stream = spark.readStream.format("parquet").schema(stored.schema)
     if any(file.endswith(f"/{table}.parquet") for file in stored.inputFiles()):  # streams read folders only
         return stream.option("pathGlobFilter", f"{table}.parquet").load(tables_dir)
     return stream.load(path)

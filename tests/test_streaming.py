@@ -108,3 +108,17 @@ def test_streams_equal_their_batch_jobs(spark, tiny_dir, stream, batch):
     assert sorted(got.columns) == sorted(want.columns)
     got = got.select(*want.columns)
     assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0 < got.count()
+
+
+def test_waiting_files_are_merged_at_once(spark, small_dir, scratch):
+    words = spark.read.parquet(f"{small_dir}/ocr_words.parquet")
+    words.repartition(6).write.parquet(os.path.join(scratch, "in", "ocr_words.parquet"))
+    base = os.path.join(scratch, "out")
+    source = stream_table(spark, os.path.join(scratch, "in"), "ocr_words")
+    run_upsert_stream(source, "image_id", base, ocr.page_tokens, ocr.latest_run).awaitTermination()
+    got, want = read_result(spark, base, ocr.TOKEN_COLUMNS), ocr.page_tokens(words)
+    assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
+    # One batch wrote every bucket once, and no task left a small file in each of them.
+    state = spark.read.parquet(f"{base}/state")
+    assert [r.batch for r in state.select("batch").distinct().collect()] == [0]
+    assert len(state.inputFiles()) <= 2 * state.select("bucket").distinct().count()
