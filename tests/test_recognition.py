@@ -107,3 +107,16 @@ def test_structure_scores_of_right_and_missing_tables(spark):
     assert (right.n_rows, right.n_cols, right.n_cells, right.n_spanning, right.n_header_rows) == (3, 2, 5, 1, 1)
     assert (missing.grits_top, missing.grits_con, missing.f_skip) == (0.0, 0.0, 0.0)
     assert (rows["all", None].n, rows["all", None].grits_top) == (2, 0.5)
+
+
+def test_overlap_join_copies_wide_boxes_little(spark):
+    from doctables.functions.spatial import DEFAULT_TILE, _tiles, overlap_join
+    box = lambda p: tuple(p + c for c in ("x1", "y1", "x2", "y2"))
+    side = lambda p: spark.range(300).selectExpr("id % 7 AS page", f"id AS {p}id", f"id % 90 * 10.0 AS {p}x1", f"id % 50 * 9.0 AS {p}y1",
+                                                 f"id % 90 * 10.0 + 700 AS {p}x2", f"id % 50 * 9.0 + 6 AS {p}y2")
+    a, b = side("a"), side("b")
+    pairs = overlap_join(a, b, ["page"], box("a"), box("b"))
+    overlap = "greatest(ax1, bx1) < least(ax2, bx2) AND greatest(ay1, by1) < least(ay2, by2)"
+    assert pairs.count() == a.join(b, "page").where(overlap).count() > 0
+    # A row of a table as wide as its page.
+    assert len(spark.range(1).select(_tiles(F.lit(0.0), F.lit(1700.0), DEFAULT_TILE).alias("t")).first().t) <= 8
