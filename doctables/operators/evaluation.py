@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, LongType, StructField, StructType
 
 from ..functions.portable import ship_by_value
-from ..session import materialize
+from ..session import materialize, materialize_in_place
 from . import grid as _grid
 from . import gridsim, structure
 
@@ -158,7 +158,7 @@ def evaluate_structure(truth: DataFrame, objects: DataFrame, tokens: DataFrame)
               .where("n = 1").drop("n"))
     rec = structure.recognize(both.where(F.col("label") != "table").unionByName(tables),
                               of(TRUTH, tokens).unionByName(of(PRED, tokens)), "evaluate")
-    cells = materialize(rec.cells.select(
+    cells = materialize_in_place(rec.cells.select(
         F.col("crop_id.crop_id").alias("table_id"), F.col("crop_id.origin").alias("origin"), "cell_idx", "row_nums",
         "column_nums", "is_header", "text", F.array("x1", "y1", "x2", "y2").alias("box")))
     true_cells, pred_cells = (cells.where(F.col("origin") == o).drop("origin") for o in (TRUTH, PRED))

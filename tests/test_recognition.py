@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from doctables.operators import structure
 from doctables.operators.evaluation import evaluate_structure
 from doctables.operators.structure_truth import crops_without_truth, raw_grid, raw_location_scores, structure_truth
+from doctables.session import joined_in_place
 
 OBJECT = "crop_id long, query_idx int, label string, score double, x1 double, y1 double, x2 double, y2 double"
 TOKEN = "crop_id long, span_num int, text string, line_num int, x1 double, y1 double, x2 double, y2 double"
@@ -58,6 +59,19 @@ def test_cells_of_hand_worked_tables(spark, profile):
     assert (edges.x1, edges.y1, edges.x2, edges.y2) == (10.0, 25.0, 130.0, 35.0)  # drawn in to the words
 
 
+def test_rows_stay_with_their_crop(spark, capsys):
+    settings = ["spark.sql.adaptive.enabled", "spark.sql.requireAllClusterKeysForCoPartition"]
+    before = [spark.conf.get(name) for name in settings]
+    found = structure.recognize(objects(spark, TABLES), words(spark, WORDS))
+    assert [spark.conf.get(name) for name in settings] == before
+    with joined_in_place(spark):
+        for part in (found.cells, found.bands):
+            capsys.readouterr()
+            part.explain()
+            plan = capsys.readouterr().out
+            assert "Join" in plan and "Exchange hashpartitioning" not in plan
+
+
 def test_header_cells_need_one_parent_in_each_row_above(spark):
     spans = spark.createDataFrame([
         (1, 0, 0, True, [0], [0, 1]), (1, 0, 1, True, [0], [2, 3]), (1, 0, 2, True, [1], [0, 1]),
