@@ -126,6 +126,7 @@ def grid_similarity_scores(truth_cells: DataFrame, pred_cells: DataFrame, key: s
 
 def markup_grid_similarity(cells: DataFrame) -> DataFrame:
     """GriTS topology and content of model vs annotator markup per table."""
+    cells = materialize(cells)  # parsed once for all steps below
     tables = _paired_tables(cells)
     c = cells.join(tables, "table_id", "left_semi")
     return grid_similarity_scores(c.where(F.col("origin") == TRUTH).drop("origin"),

@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+import random
+from difflib import SequenceMatcher
 from itertools import combinations
 
 import numpy as np
 import pytest
 
-from doctables.operators import grid
+from doctables.operators import grid, gridsim
 from doctables.operators.assignment import min_cost_assignment
 from doctables.operators.gridsim import _outer_alignment
 from doctables.operators.pixels import snap_box
@@ -43,3 +45,17 @@ def test_table_with_headers_only_has_no_records(spark):
                                   "table_id long, origin string, cell_idx int, row_nums array<int>, column_nums array<int>, is_header boolean, text string")
     assert grid.records(cells).count() == 0
     assert [r.csv for r in grid.to_csv(cells).collect()] == ["a,b\n"]
+
+
+def test_texts_are_compared_together_as_difflib_does(monkeypatch):
+    draw = random.Random(4)
+    texts = ["", "a", "aa", "\U0001f600a", "x\0", *("".join(draw.choices("aab é1", k=draw.randint(1, 30))) for _ in range(60)), "ab " * 80, "b a" * 70]
+    true, pred = (np.array(t, object).reshape(1, -1) for t in (texts, texts[::-1]))
+    want = np.array([[SequenceMatcher(None, a, b).ratio() for b in pred[0]] for a in true[0]])
+    one_by_one = []
+    monkeypatch.setattr(gridsim, "SequenceMatcher", lambda junk, a, b: one_by_one.append((a, b)) or SequenceMatcher(junk, a, b))
+    for most in (gridsim.BLOCK, 100):  # all pairs at once, or those that are asked for
+        monkeypatch.setattr(gridsim, "BLOCK", most)
+        a, b, similarity = gridsim.numbered_texts(true, pred)
+        assert (similarity(a[0, :, None], b[0, None]) == want).all()
+    assert one_by_one and all(max(map(len, pair)) >= 200 for pair in one_by_one)
