@@ -105,7 +105,8 @@ def grid_similarity_scores(truth_cells: DataFrame, pred_cells: DataFrame, key: s
 
     Grid positions of both sides are shuffled by table and each pair is
     scored in one grouped pandas call; a table's groups are bounded by its
-    cell count.  ``acc_con`` is 1 when the content score is exactly 1.
+    cell count.  Scoring takes long for few bytes, so it runs at once in all
+    partitions, which an adaptive plan would merge into a few.  ``acc_con`` is 1 when the content score is exactly 1.
     """
     parts = []
     extra = ("box",) if "box" in truth_cells.columns else ()
@@ -120,7 +121,7 @@ def grid_similarity_scores(truth_cells: DataFrame, pred_cells: DataFrame, key: s
     schema = StructType([StructField("table_id", LongType()), *[
         StructField(f"{name}_{label}", DoubleType()) for label, feature in FEATURES.items() if feature in both.columns
         for name in ("grits", "grits_precision", "grits_recall", "grits_upper_bound")]])
-    scored = both.groupBy("table_id").applyInPandas(_score_pair, schema)
+    scored = materialize_in_place(both.groupBy("table_id").applyInPandas(_score_pair, schema))
     return scored.withColumn("acc_con", (F.col("grits_con") == 1.0).cast("double"))
 
 

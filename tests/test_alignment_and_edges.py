@@ -11,6 +11,7 @@ import pytest
 
 from doctables.operators import grid, gridsim
 from doctables.operators.assignment import min_cost_assignment
+from doctables.operators.evaluation import grid_similarity_scores
 from doctables.operators.gridsim import _outer_alignment
 from doctables.operators.pixels import snap_box
 
@@ -59,3 +60,11 @@ def test_texts_are_compared_together_as_difflib_does(monkeypatch):
         a, b, similarity = gridsim.numbered_texts(true, pred)
         assert (similarity(a[0, :, None], b[0, None]) == want).all()
     assert one_by_one and all(max(map(len, pair)) >= 200 for pair in one_by_one)
+
+
+def test_few_small_tables_are_scored_by_all_tasks(spark):
+    cells = spark.createDataFrame([(t, 0, [0], [0], False, "a") for t in range(20)],
+                                  "table_id long, cell_idx int, row_nums array<int>, column_nums array<int>, is_header boolean, text string")
+    scores = grid_similarity_scores(cells, cells)
+    assert scores.rdd.getNumPartitions() == int(spark.conf.get("spark.sql.shuffle.partitions"))
+    assert [(r.grits_top, r.grits_con) for r in scores.collect()] == [(1.0, 1.0)] * 20
