@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..functions import boxes
+from ..session import dealt
 
 _BOX = ["x1", "y1", "x2", "y2"]
 COLUMN_CLASS, ROW_CLASS, SPAN_CLASSES = 1, 2, (4, 5)
@@ -56,7 +57,8 @@ def cells_with_text(cells: DataFrame, tokens: DataFrame) -> DataFrame:
     A word belongs to the cell that covers most of it, the topmost and then
     the leftmost of several.  Words without text or outside all cells don't count.
     """
-    words = tokens.where(F.col("text") != "").select("crop_id", "span_num", *[F.col(c).alias("t" + c) for c in _BOX])
+    # Words are small when shuffled, but their rows with cells are not: merged partitions would fill a task's memory.
+    words = dealt(tokens.where(F.col("text") != "").select("crop_id", "span_num", *[F.col(c).alias("t" + c) for c in _BOX]), "crop_id")
     cell = boxes.fields(F.col("cell"))
     shared = words.join(cells, "crop_id").withColumn("shared", boxes.intersection(boxes.cols("t"), cell)).where("shared > 0")
     order = F.struct("shared", *[-F.col(f"cell.{c}") for c in ("y1", "x1", "row", "col")])

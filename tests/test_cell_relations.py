@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from pyspark.sql import functions as F
+
 from doctables import jobs
 from doctables.operators.cell_relations import cell_neighbours
 
@@ -69,6 +71,26 @@ def test_blank_between_and_spanning_header(spark):
         (0, 0, 2, 1, "V"): (1, (142.0, 30.0, 148.0, 60.0))}}
 
 
+def test_tables_are_spread_over_tasks(spark):
+    """Few tasks would hold many tables at once, however small their words are when shuffled."""
+    crops = spark.range(64).select(F.col("id").alias("crop_id"))
+    box = lambda *b: [F.lit(float(v)).alias(c) for v, c in zip(b, ("x1", "y1", "x2", "y2"))]
+    parts = [(0, 1, (0, 0, 90, 30)), (1, 1, (100, 0, 190, 30)), (2, 2, (0, 0, 190, 30))]
+    truth = spark.createDataFrame([], _TRUTH)
+    for i, kind, b in parts:
+        truth = truth.unionByName(crops.select("crop_id", F.lit(i).alias("obj_idx"), F.lit(kind).alias("class_idx"), *box(*b)))
+    words = spark.createDataFrame([], _WORDS)
+    for i in (0, 1):
+        words = words.unionByName(crops.select("crop_id", F.lit(i).alias("span_num"), F.lit("word").alias("text"), *box(100 * i + 5, 5, 100 * i + 40, 25)))
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # larger tables are not broadcast either
+    try:
+        tasks = cell_neighbours(truth, words).groupBy(F.spark_partition_id().alias("task")).count().collect()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+    assert sum(t["count"] for t in tasks) == 64 and len(tasks) > 4
+
+
 def test_all_annotated_tables(spark, small_dir):
     tables, words = {}, {}
     for r in jobs.structure_truth(spark, small_dir).collect():
